@@ -1,0 +1,2 @@
+WITH c AS (SELECT product_id, count(*) AS est_lines FROM transaction_items WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT product_id, est_lines FROM c WHERE est_lines >= (SELECT sum(est_lines) FROM c) * 0.005
