@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,10 +79,11 @@ def ingest_manifest(spark: SparkSession, source: Source, warehouse: Warehouse, r
             path = f"{csv_folder}/{entry.name}"
             write_csv_extract(df, path)
             df = read_csv_extract(spark, path, df.schema)
-        st = stage_table(spark, warehouse.database, entry.name, df)
+        st = stage_table(spark, warehouse.database, entry.name, df,
+                         run_date if entry.date_column else None)
         warehouse.staged_bytes[entry.name] = st.size_bytes
+        warehouse.staged_tokens[entry.name] = uuid.uuid4().hex
         stats.append(st)
-    warehouse.record(run_date, "staged")
     return stats
 
 
@@ -114,10 +116,14 @@ def load_fact_sales(spark: SparkSession, warehouse: Warehouse, transactions: Dat
 
 
 def upsert_dimensions(warehouse: Warehouse, sources: dict[str, DataFrame],
-                      small: dict[str, bool | None] | None = None, check: bool = True) -> None:
+                      small: dict[str, bool | None] | None = None, check: bool = True,
+                      unchanged: set[str] = frozenset()) -> None:
     """Upsert each named dimension from its source and publish the new versions together.
 
     All merges are checked for ambiguity in one job before anything is written.
+    Dimensions in ``unchanged`` were already merged from this very source and
+    passed the check, so merging again would rewrite identical rows: they are
+    skipped.
     """
     small = small or {}
     dims = [d for d in DIMENSIONS if d.name in sources]
@@ -125,6 +131,8 @@ def upsert_dimensions(warehouse: Warehouse, sources: dict[str, DataFrame],
         check_merges([(d.name, sources[d.name], warehouse.table(d.name), d.key, small.get(d.name)) for d in dims])
     versions = {}
     for dim in dims:
+        if dim.name in unchanged:
+            continue
         merged = upsert(warehouse.table(dim.name), sources[dim.name], dim.key, check=False,
                         label=dim.name, small=small.get(dim.name))
         versions[dim.name] = warehouse.write_version(dim.name, merged)
@@ -144,9 +152,10 @@ def refresh_star_schema(spark: SparkSession, warehouse: Warehouse, run_date: dt.
     """
     ensure_utc(spark)
     warehouse.create()
-    if warehouse.staged_date() != run_date:
-        raise StaleStagingError(f"staging holds {warehouse.staged_date()}, not {run_date}")
-    done = warehouse.finished_steps(run_date) if resume else set()
+    sliced = [e.name for e in DEFAULT_MANIFEST if e.date_column]
+    staged = warehouse.staged_date(sliced)
+    if staged != run_date:
+        raise StaleStagingError(f"staging holds {staged}, not {run_date}")
     staged_small = {name: is_small(size) for name, size in warehouse.staged_bytes.items()}
     small_of = {d.name: staged_small.get(d.source) for d in DIMENSIONS}
     empty = {d.name for d in DIMENSIONS if warehouse.staged_bytes.get(d.source, 1) == 0}
@@ -154,15 +163,18 @@ def refresh_star_schema(spark: SparkSession, warehouse: Warehouse, run_date: dt.
     check_merges([(d.name, sources[d.name], warehouse.table(d.name), d.key, small_of[d.name])
                   for d in DIMENSIONS if d.name in sources])
 
-    if "fact_sales" not in done:
-        replace = resume and run_date in warehouse.fact_days()
-        if replace:
-            log.info("rebuilding the fact rows an interrupted run of %s left", run_date)
-        load_fact_sales(spark, warehouse, warehouse.staged("transactions"), warehouse.staged("transaction_items"),
-                        run_date, staged_small.get("transactions"), replace_day=replace)
-        warehouse.record(run_date, "fact_sales")
-
-    upsert_dimensions(warehouse, sources, small_of, check=False)
+    replace = resume and run_date in warehouse.fact_days()
+    if replace:
+        log.info("rebuilding the fact rows an interrupted run of %s left", run_date)
+    load_fact_sales(spark, warehouse, warehouse.staged("transactions"), warehouse.staged("transaction_items"),
+                    run_date, staged_small.get("transactions"), replace_day=replace)
+
+    tokens = {d.name: warehouse.staged_tokens.get(d.source) for d in DIMENSIONS}
+    unchanged = {n for n, tok in tokens.items() if tok is not None and warehouse.merged_from.get(n) == tok}
+    upsert_dimensions(warehouse, sources, small_of, check=False, unchanged=unchanged)
+    for name in sources:
+        if tokens.get(name):
+            warehouse.merged_from[name] = tokens[name]
     warehouse.record(run_date, "done")
 
 

@@ -45,6 +45,9 @@ class Warehouse:
         self._staged: dt.date | None = None
         #: Bytes of each staged table, observed while staging in this process.
         self.staged_bytes: dict[str, int] = {}
+        #: A token per staging write, and the token each dimension was last merged from.
+        self.staged_tokens: dict[str, str] = {}
+        self.merged_from: dict[str, str] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -174,7 +177,14 @@ class Warehouse:
         """Run dates in ``[first, last]`` whose load finished (step 'done' recorded)."""
         return {day for day, step in self._read_log() if step == "done" and first <= day <= last}
 
-    def staged_date(self) -> dt.date | None:
-        """The run date whose extracts the staging tables hold (latest 'staged' record)."""
+    def staged_date(self, names: list[str] | None = None) -> dt.date | None:
+        """The run date the staging tables hold: the date recorded on each of ``names``
+        (None unless they all agree), or else the latest 'staged' record."""
+        if names:
+            from tillstar.sources.staging import staged_run_date
+            dates = {staged_run_date(self.spark, self.database, n) for n in names}
+            if len(dates) != 1 or None in dates:
+                return None
+            return dt.date.fromisoformat(dates.pop())
         self._read_log()
         return self._staged

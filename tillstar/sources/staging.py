@@ -23,16 +23,21 @@ class LoadStatistics:
     size_bytes: int = 0
 
 
-def stage_table(spark: SparkSession, database: str, name: str, df: DataFrame) -> LoadStatistics:
+def stage_table(spark: SparkSession, database: str, name: str, df: DataFrame,
+                run_date=None) -> LoadStatistics:
     """Create ``<database>.stg_<name>`` if missing and replace its content with ``df``.
 
     The row count is observed while the rows are written, so no second pass
     over the data is needed.  An empty ``df`` leaves an empty, typed table.
+    ``run_date`` is stored as the table property ``tillstar.run_date`` so a
+    later refresh can tell whether staging holds its day.
     """
     table = f"stg_{name}"
     obs = Observation(f"stage_{name}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
     observed.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{table}")
+    if run_date is not None:
+        spark.sql(f"ALTER TABLE `{database}`.`{table}` SET TBLPROPERTIES ('tillstar.run_date' = '{run_date}')")
     metrics = obs.get
     rows = int(metrics.get("rows", 0) or 0)
     stats = LoadStatistics(table, rows, len(df.columns), int(metrics.get("bytes", 0) or 0))
@@ -40,6 +45,12 @@ def stage_table(spark: SparkSession, database: str, name: str, df: DataFrame) ->
     return stats
 
 
+def staged_run_date(spark: SparkSession, database: str, name: str) -> str | None:
+    """The run date recorded on ``stg_<name>``, or None."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES `{database}`.`stg_{name}`").collect()
+    return next((r["value"] for r in rows if r["key"] == "tillstar.run_date"), None)
+
+
 def statistics_frame(spark: SparkSession, stats: list[LoadStatistics]) -> DataFrame:
     """Load statistics as a DataFrame (table_name, row_count, column_count)."""
     return spark.createDataFrame(
