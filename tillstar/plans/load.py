@@ -35,7 +35,7 @@ from tillstar.operators.incremental import (
 from tillstar.operators.upsert import check_merges, upsert
 from tillstar.plans.warehouse import Warehouse
 from tillstar.schemas import DEFAULT_MANIFEST, DIMENSIONS, ManifestEntry
-from tillstar.session import ensure_utc, is_small
+from tillstar.session import ensure_utc, is_small, run_concurrently
 from tillstar.sources.csv import read_csv_extract, write_csv_extract
 from tillstar.sources.staging import LoadStatistics, stage_table
 from tillstar.sources.tables import Source
@@ -70,20 +70,23 @@ def ingest_manifest(spark: SparkSession, source: Source, warehouse: Warehouse, r
     """
     ensure_utc(spark)
     warehouse.create()
-    stats = []
-    for entry in manifest:
-        if skip_whole and entry.date_column is None and warehouse.exists(f"stg_{entry.name}"):
-            continue
-        df = extract(source, entry, run_date)
-        if csv_folder and entry.date_column:
-            path = f"{csv_folder}/{entry.name}"
-            write_csv_extract(df, path)
-            df = read_csv_extract(spark, path, df.schema)
-        st = stage_table(spark, warehouse.database, entry.name, df,
-                         run_date if entry.date_column else None)
+    entries = [e for e in manifest
+               if not (skip_whole and e.date_column is None and warehouse.exists(f"stg_{e.name}"))]
+
+    def stage(entry: ManifestEntry):
+        def run():
+            df = extract(source, entry, run_date)
+            if csv_folder and entry.date_column:
+                path = f"{csv_folder}/{entry.name}"
+                write_csv_extract(df, path)
+                df = read_csv_extract(spark, path, df.schema)
+            return stage_table(spark, warehouse.database, entry.name, df, run_date if entry.date_column else None)
+        return run
+
+    stats = run_concurrently([stage(e) for e in entries])
+    for entry, st in zip(entries, stats):
         warehouse.staged_bytes[entry.name] = st.size_bytes
         warehouse.staged_tokens[entry.name] = uuid.uuid4().hex
-        stats.append(st)
     return stats
 
 
@@ -115,28 +118,39 @@ def load_fact_sales(spark: SparkSession, warehouse: Warehouse, transactions: Dat
         warehouse.append_fact(new_fact_rows(candidates, warehouse.table("fact_sales"), small), run_date)
 
 
+def write_dimension_versions(warehouse: Warehouse, sources: dict[str, DataFrame],
+                             small: dict[str, bool | None] | None = None,
+                             unchanged: set[str] = frozenset()) -> list:
+    """Tasks that each write the merged next version of one dimension (not yet published).
+
+    Dimensions in ``unchanged`` were already merged from this very source, so
+    merging again would rewrite identical rows: they get no task.
+    """
+    small = small or {}
+
+    def task(dim):
+        def run():
+            merged = upsert(warehouse.table(dim.name), sources[dim.name], dim.key, check=False,
+                            label=dim.name, small=small.get(dim.name))
+            return dim.name, warehouse.write_version(dim.name, merged)
+        return run
+
+    return [task(d) for d in DIMENSIONS if d.name in sources and d.name not in unchanged]
+
+
 def upsert_dimensions(warehouse: Warehouse, sources: dict[str, DataFrame],
                       small: dict[str, bool | None] | None = None, check: bool = True,
                       unchanged: set[str] = frozenset()) -> None:
     """Upsert each named dimension from its source and publish the new versions together.
 
     All merges are checked for ambiguity in one job before anything is written.
-    Dimensions in ``unchanged`` were already merged from this very source and
-    passed the check, so merging again would rewrite identical rows: they are
-    skipped.
     """
     small = small or {}
-    dims = [d for d in DIMENSIONS if d.name in sources]
     if check:
-        check_merges([(d.name, sources[d.name], warehouse.table(d.name), d.key, small.get(d.name)) for d in dims])
-    versions = {}
-    for dim in dims:
-        if dim.name in unchanged:
-            continue
-        merged = upsert(warehouse.table(dim.name), sources[dim.name], dim.key, check=False,
-                        label=dim.name, small=small.get(dim.name))
-        versions[dim.name] = warehouse.write_version(dim.name, merged)
-    warehouse.publish_versions(versions)
+        check_merges([(d.name, sources[d.name], warehouse.table(d.name), d.key, small.get(d.name))
+                      for d in DIMENSIONS if d.name in sources])
+    written = run_concurrently(write_dimension_versions(warehouse, sources, small, unchanged))
+    warehouse.publish_versions(dict(written))
 
 
 def refresh_star_schema(spark: SparkSession, warehouse: Warehouse, run_date: dt.date, resume: bool = False) -> None:
@@ -166,12 +180,18 @@ def refresh_star_schema(spark: SparkSession, warehouse: Warehouse, run_date: dt.
     replace = resume and run_date in warehouse.fact_days()
     if replace:
         log.info("rebuilding the fact rows an interrupted run of %s left", run_date)
-    load_fact_sales(spark, warehouse, warehouse.staged("transactions"), warehouse.staged("transaction_items"),
-                    run_date, staged_small.get("transactions"), replace_day=replace)
+
+    def fact():
+        load_fact_sales(spark, warehouse, warehouse.staged("transactions"), warehouse.staged("transaction_items"),
+                        run_date, staged_small.get("transactions"), replace_day=replace)
+        return None
 
     tokens = {d.name: warehouse.staged_tokens.get(d.source) for d in DIMENSIONS}
     unchanged = {n for n, tok in tokens.items() if tok is not None and warehouse.merged_from.get(n) == tok}
-    upsert_dimensions(warehouse, sources, small_of, check=False, unchanged=unchanged)
+    # The fact rows are appended while the dimension versions are written; the
+    # versions are published only after the append has committed.
+    results = run_concurrently([fact] + write_dimension_versions(warehouse, sources, small_of, unchanged))
+    warehouse.publish_versions(dict(r for r in results[1:]))
     for name in sources:
         if tokens.get(name):
             warehouse.merged_from[name] = tokens[name]

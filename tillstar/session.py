@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,3 +93,21 @@ def maybe_broadcast(df: DataFrame, small: bool | None = None, max_bytes: int = D
 def is_small(size_bytes: int | None, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool | None:
     """Turn a known size into a broadcast decision (None when unknown)."""
     return None if size_bytes is None else size_bytes <= max_bytes
+
+
+def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 4) -> list[object]:
+    """Run independent Spark actions from several threads and return their results in order.
+
+    Small jobs (a day's slice, a dimension version) leave most executor cores
+    idle; submitting them together lets the scheduler overlap them.  The first
+    failure is raised after all tasks have ended.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
