@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import messages as msg
 from tillstar.operators.incremental import conform_customers, slice_by_date, slice_by_text_date
-from tillstar.plans import baskets, customers, quality, sales
+from tillstar.plans import baskets, customers, models, quality, sales
 from tillstar.plans.load import backfill_range as run_backfill
 from tillstar.plans.load import daily_load as run_daily_load
 from tillstar.plans.load import ingest_manifest as run_ingest
@@ -284,6 +284,18 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_identity_groups(_t(spark, folder, "customers"))
 
 
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_segments(*_ti(spark, folder))
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.daily_revenue_forecast(*_ti(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_recommendations(*_ti(spark, folder))
+
+
 # -- quality ---------------------------------------------------------------------------------
 
 def duplicate_source_rows(spark: SparkSession, folder: str) -> DataFrame:

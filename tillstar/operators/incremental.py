@@ -74,7 +74,8 @@ def fact_candidates(transactions: DataFrame, items: DataFrame, small: bool | Non
     return sales_lines(transactions, items, small=small).withColumnRenamed("price", "total_price").select(*FACT_COLUMNS)
 
 
-def new_fact_rows(candidates: DataFrame, fact: DataFrame, small: bool | None = None) -> DataFrame:
+def new_fact_rows(candidates: DataFrame, fact: DataFrame, small: bool | None = None,
+                  id_bounds: tuple[int, int] | None = None) -> DataFrame:
     """Candidates equal to no fact row in all five columns (plain equality).
 
     A NULL never equals, so candidates holding a NULL always pass; candidates
@@ -82,8 +83,13 @@ def new_fact_rows(candidates: DataFrame, fact: DataFrame, small: bool | None = N
     within a batch all pass.  History is first reduced to the batch's
     transaction ids with a semi join (the ids are broadcast when their measured
     size allows, or ``small`` says so), so the whole fact table is scanned but
-    not shuffled.
+    not shuffled.  ``id_bounds`` (the smallest and largest candidate id) adds
+    a redundant range filter that reaches the Parquet scan: receipt ids rise
+    with time, so row groups of other periods are skipped by their statistics.
     """
     ids = candidates.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-    history = fact.select(*FACT_COLUMNS).join(maybe_broadcast(ids, small), "transaction_id", "left_semi")
+    history = fact.select(*FACT_COLUMNS)
+    if id_bounds is not None:
+        history = history.where(F.col("transaction_id").between(*id_bounds))
+    history = history.join(maybe_broadcast(ids, small), "transaction_id", "left_semi")
     return candidates.join(history, list(FACT_COLUMNS), "left_anti")

@@ -22,6 +22,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.dates import days_between
 from tillstar.operators.incremental import (
@@ -111,11 +112,13 @@ def load_fact_sales(spark: SparkSession, warehouse: Warehouse, transactions: Dat
     interrupted run already appended part of the day).
     """
     candidates = fact_candidates(transactions, items, small)
+    lo, hi = transactions.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    bounds = None if lo is None else (lo, hi)
     if replace_day:
         history = spark.table(f"{warehouse.database}.fact_sales").where(f"load_date <> DATE'{run_date}'")
-        warehouse.replace_fact_day(new_fact_rows(candidates, history, small), run_date)
+        warehouse.replace_fact_day(new_fact_rows(candidates, history, small, bounds), run_date)
     else:
-        warehouse.append_fact(new_fact_rows(candidates, warehouse.table("fact_sales"), small), run_date)
+        warehouse.append_fact(new_fact_rows(candidates, warehouse.table("fact_sales"), small, bounds), run_date)
 
 
 def write_dimension_versions(warehouse: Warehouse, sources: dict[str, DataFrame],

@@ -112,22 +112,19 @@ def _campaign_days(campaigns: DataFrame, open_until: dt.date) -> DataFrame:
     return valid.select("campaign_id", "channel", F.explode(F.sequence(start, end)).alias("day"))
 
 
-def _last_sales_day(lines: DataFrame):
-    return lines.agg(F.max("transaction_date")).first()[0]
-
-
 def campaign_period_sales(transactions: DataFrame, items: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Sales made while each campaign ran: lines, receipts and revenue per campaign.
 
     A campaign runs from start_date to end_date inclusive, an open one to the
     last sales day.  Lines are first reduced to one row per (day, receipt),
     then matched to the days each campaign runs with an equi-join, so no line
-    is compared with every campaign.
+    is compared with every campaign.  Open campaigns are expanded up to the
+    latest transaction date, a cheap bound no sales line lies beyond.
     """
     lines = all_sales_lines(transactions, items).where(F.col("transaction_date").isNotNull())
     per_receipt = lines.groupBy("transaction_date", "transaction_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
-    last = _last_sales_day(lines)
+    last = transactions.agg(F.max("transaction_date")).first()[0]
     channel = normalise_label(F.col("channel")).alias("channel")
     camps = campaigns.select("campaign_id", "start_date", "end_date", channel)
     days = _campaign_days(camps, last) if last is not None else camps.limit(0).select(
