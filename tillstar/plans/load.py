@@ -121,10 +121,24 @@ def load_fact_sales(spark: SparkSession, warehouse: Warehouse, transactions: Dat
         warehouse.append_fact(new_fact_rows(candidates, warehouse.table("fact_sales"), small, bounds), run_date)
 
 
-def write_dimension_versions(warehouse: Warehouse, sources: dict[str, DataFrame],
+def plan_blocks(warehouse: Warehouse, sources: dict[str, DataFrame]) -> dict[str, list[int]]:
+    """The key blocks each dimension's upsert touches (small jobs, run together)."""
+    names = [d.name for d in DIMENSIONS if d.name in sources]
+    found = run_concurrently([lambda n=n: warehouse.touched_blocks(n, sources[n]) for n in names])
+    return dict(zip(names, found))
+
+
+def check_dimension_merges(warehouse: Warehouse, sources: dict[str, DataFrame], blocks: dict[str, list[int]],
+                           small: dict[str, bool | None]) -> None:
+    """Refuse, in one job, any upsert in which a stored row would match several source rows."""
+    check_merges([(d.name, sources[d.name], warehouse.dimension_blocks(d.name, blocks[d.name]), d.key,
+                   small.get(d.name)) for d in DIMENSIONS if d.name in sources])
+
+
+def write_dimension_versions(warehouse: Warehouse, sources: dict[str, DataFrame], blocks: dict[str, list[int]],
                              small: dict[str, bool | None] | None = None,
                              unchanged: set[str] = frozenset()) -> list:
-    """Tasks that each write the merged next version of one dimension (not yet published).
+    """Tasks that each merge one dimension's touched blocks and write them (not yet published).
 
     Dimensions in ``unchanged`` were already merged from this very source, so
     merging again would rewrite identical rows: they get no task.
@@ -133,9 +147,9 @@ def write_dimension_versions(warehouse: Warehouse, sources: dict[str, DataFrame]
 
     def task(dim):
         def run():
-            merged = upsert(warehouse.table(dim.name), sources[dim.name], dim.key, check=False,
-                            label=dim.name, small=small.get(dim.name))
-            return dim.name, warehouse.write_version(dim.name, merged)
+            target = warehouse.dimension_blocks(dim.name, blocks[dim.name])
+            merged = upsert(target, sources[dim.name], dim.key, check=False, label=dim.name, small=small.get(dim.name))
+            return dim.name, warehouse.write_version(dim.name, merged, blocks[dim.name])
         return run
 
     return [task(d) for d in DIMENSIONS if d.name in sources and d.name not in unchanged]
@@ -149,10 +163,10 @@ def upsert_dimensions(warehouse: Warehouse, sources: dict[str, DataFrame],
     All merges are checked for ambiguity in one job before anything is written.
     """
     small = small or {}
+    blocks = plan_blocks(warehouse, sources)
     if check:
-        check_merges([(d.name, sources[d.name], warehouse.table(d.name), d.key, small.get(d.name))
-                      for d in DIMENSIONS if d.name in sources])
-    written = run_concurrently(write_dimension_versions(warehouse, sources, small, unchanged))
+        check_dimension_merges(warehouse, sources, blocks, small)
+    written = run_concurrently(write_dimension_versions(warehouse, sources, blocks, small, unchanged))
     warehouse.publish_versions(dict(written))
 
 
@@ -177,8 +191,8 @@ def refresh_star_schema(spark: SparkSession, warehouse: Warehouse, run_date: dt.
     small_of = {d.name: staged_small.get(d.source) for d in DIMENSIONS}
     empty = {d.name for d in DIMENSIONS if warehouse.staged_bytes.get(d.source, 1) == 0}
     sources = {name: df for name, df in dimension_sources(warehouse).items() if name not in empty}
-    check_merges([(d.name, sources[d.name], warehouse.table(d.name), d.key, small_of[d.name])
-                  for d in DIMENSIONS if d.name in sources])
+    blocks = plan_blocks(warehouse, sources)
+    check_dimension_merges(warehouse, sources, blocks, small_of)
 
     replace = resume and run_date in warehouse.fact_days()
     if replace:
@@ -193,7 +207,7 @@ def refresh_star_schema(spark: SparkSession, warehouse: Warehouse, run_date: dt.
     unchanged = {n for n, tok in tokens.items() if tok is not None and warehouse.merged_from.get(n) == tok}
     # The fact rows are appended while the dimension versions are written; the
     # versions are published only after the append has committed.
-    results = run_concurrently([fact] + write_dimension_versions(warehouse, sources, small_of, unchanged))
+    results = run_concurrently([fact] + write_dimension_versions(warehouse, sources, blocks, small_of, unchanged))
     warehouse.publish_versions(dict(r for r in results[1:]))
     for name in sources:
         if tokens.get(name):

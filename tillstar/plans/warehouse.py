@@ -3,11 +3,15 @@
 ``fact_sales`` is append-only and stored in one folder per load day
 (``load_date`` partition), so the day an interrupted run left half-written
 can be replaced exactly and a day's rows can be pruned by the scan.
-Dimensions are rewritten on each upsert: the merged table is written to a new
-version folder and the catalog entry is pointed at it with ``ALTER TABLE ...
-SET LOCATION``.  Readers see either the old or the new version, a failed write
-leaves the old one in place, and superseded versions stay on disk as backups
-(the operator decides when to remove them).  One writer per warehouse is
+Dimensions are stored in key blocks (``key_block = floor(key / 2^20)``, a
+partition per block with its own catalog location).  An upsert reads, merges
+and rewrites only the blocks its source keys fall in: the merged blocks are
+written to a new version folder and each touched partition is pointed at it
+with ``ALTER TABLE ... PARTITION ... SET LOCATION``.  Receipt and customer
+ids rise with time, so a day touches one or two blocks of a dimension that
+otherwise grows with the fact table.  Readers see either the old or the new
+block, a failed write leaves the old ones in place, and superseded versions
+stay on disk as backups (the operator decides when to remove them).  One writer per warehouse is
 assumed, as with a daily schedule that runs one day at a time.
 
 ``load_log`` records each finished step of each run date, which is what lets
@@ -25,9 +29,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.schemas import DIMENSIONS, FACT_SALES, WAREHOUSE_TABLES
+
+_DIMS = {d.name: d for d in DIMENSIONS}
 from tillstar.session import run_folder
 
 FACT_COLUMNS = tuple(FACT_SALES.fieldNames())
+#: Keys per dimension block.
+BLOCK_KEYS = 1 << 20
+
+
+def key_block(key: str):
+    """The block of a dimension key; NULL keys share block -1."""
+    return F.coalesce(F.floor(F.col(key) / F.lit(BLOCK_KEYS)), F.lit(-1)).cast("long")
 
 
 def _ddl(schema: StructType) -> str:
@@ -72,10 +85,8 @@ class Warehouse:
                 f"USING parquet PARTITIONED BY (load_date) LOCATION '{self.location}/fact_sales'")
         for dim in DIMENSIONS:
             if not self.exists(dim.name):
-                path = self._new_version(dim.name)
-                self.spark.createDataFrame([], dim.schema).write.parquet(path)
-                sql(f"CREATE TABLE IF NOT EXISTS {self.name(dim.name)} ({_ddl(dim.schema)}) "
-                    f"USING parquet LOCATION '{path}'")
+                sql(f"CREATE TABLE IF NOT EXISTS {self.name(dim.name)} ({_ddl(dim.schema)}, key_block BIGINT) "
+                    f"USING parquet PARTITIONED BY (key_block) LOCATION '{self.location}/{dim.name}'")
         if not self.exists("load_log"):
             sql(f"CREATE TABLE IF NOT EXISTS {self.name('load_log')} "
                 f"(run_date DATE, step STRING, finished_at TIMESTAMP) USING parquet "
@@ -84,9 +95,21 @@ class Warehouse:
     # -- reads --------------------------------------------------------------------------------
 
     def table(self, table: str) -> DataFrame:
-        """A warehouse or staging table; fact_sales without its load-day column."""
+        """A warehouse or staging table, without the storage columns (load day, key block)."""
         df = self.spark.table(f"{self.database}.{table}")
-        return df.select(*FACT_COLUMNS) if table == "fact_sales" else df
+        if table == "fact_sales":
+            return df.select(*FACT_COLUMNS)
+        return df.drop("key_block") if table in _DIMS else df
+
+    def dimension_blocks(self, table: str, blocks: list[int]) -> DataFrame:
+        """The rows of a dimension in the given key blocks (the other partitions are not read)."""
+        df = self.spark.table(f"{self.database}.{table}")
+        return df.where(F.col("key_block").isin(blocks)).drop("key_block")
+
+    def touched_blocks(self, table: str, source: DataFrame) -> list[int]:
+        """The key blocks an upsert of ``source`` into ``table`` reads and rewrites."""
+        key = _DIMS[table].key
+        return sorted(r[0] for r in source.select(key_block(key).alias("b")).distinct().collect())
 
     def staged(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.stg_{name}")
@@ -94,7 +117,7 @@ class Warehouse:
     def row_counts(self, tables: tuple[str, ...] = WAREHOUSE_TABLES) -> DataFrame:
         """One row per table: table_name, row_count."""
         parts = [
-            self.spark.table(f"{self.database}.{t}").agg(F.count(F.lit(1)).alias("row_count"))
+            self.table(t).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(t).alias("table_name"), "row_count")
             for t in tables
         ]
@@ -133,21 +156,32 @@ class Warehouse:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name('fact_sales')}").collect()
         return {dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in rows}
 
-    def write_version(self, table: str, rows: DataFrame) -> str:
-        """Write ``rows`` as a new, not yet current, version of a dimension; returns its folder."""
+    def write_version(self, table: str, rows: DataFrame, blocks: list[int]) -> tuple[str, list[int]]:
+        """Write ``rows`` (the full content of ``blocks``) as new, not yet current, block versions."""
         path = self._new_version(table)
-        rows.write.parquet(path)
-        return path
-
-    def publish_versions(self, versions: dict[str, str]) -> None:
-        """Point each dimension at its newly written version, one catalog update each."""
-        for table, path in versions.items():
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+        rows.withColumn("key_block", key_block(_DIMS[table].key)).write.partitionBy("key_block").parquet(path)
+        return path, blocks
+
+    def publish_versions(self, versions: dict[str, tuple[str, list[int]]], drop_others: bool = False) -> None:
+        """Point each touched block of each dimension at its newly written version."""
+        for table, (path, blocks) in versions.items():
+            existing = {int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
+            for b in blocks:
+                spec = f"PARTITION (key_block = {b})"
+                where = f"LOCATION '{path}/key_block={b}'"
+                if b in existing:
+                    self.spark.sql(f"ALTER TABLE {self.name(table)} {spec} SET {where}")
+                else:
+                    self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {spec} {where}")
+            if drop_others:
+                for b in existing - set(blocks):
+                    self.spark.sql(f"ALTER TABLE {self.name(table)} DROP PARTITION (key_block = {b})")
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def replace_dimension(self, table: str, rows: DataFrame) -> None:
-        """Write ``rows`` as the table's next version and point the catalog at it."""
-        self.publish_versions({table: self.write_version(table, rows)})
+        """Replace a dimension's whole content with ``rows``."""
+        blocks = self.touched_blocks(table, rows)
+        self.publish_versions({table: self.write_version(table, rows, blocks)}, drop_others=True)
 
     # -- load log -----------------------------------------------------------------------------
 
