@@ -64,3 +64,20 @@ def test_backfill_resume_equals_uninterrupted(spark, small):
     for table in ("fact_sales", "dim_customers", "dim_dates"):
         assert same_rows([tuple(r) for r in whole.table(table).collect()],
                          [tuple(r) for r in parts.table(table).collect()]) is None
+
+
+def test_drifted_extract_stops_the_load(spark, small):
+    from pyspark.sql import functions as F
+
+    from tillstar.session import run_folder
+    from tillstar.sources.tables import SchemaDriftError
+
+    folder = run_folder(spark, "drift")
+    src = ParquetSource(spark, small)
+    for name in ("customers", "products", "transaction_items", "marketing_campaigns"):
+        src.read(name).write.parquet(f"{folder}/{name}.parquet")
+    # transactions with its date retyped to text and an extra column: made up for the test
+    (src.read("transactions").withColumn("transaction_date", F.col("transaction_date").cast("string"))
+     .withColumn("note", F.lit("x")).write.parquet(f"{folder}/transactions.parquet"))
+    with pytest.raises(SchemaDriftError, match="transaction_date type"):
+        daily_load(spark, ParquetSource(spark, folder), Warehouse.fresh(spark), D)

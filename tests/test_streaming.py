@@ -50,6 +50,13 @@ def test_stream_equals_batch_and_survives_restart(spark, small):
     run_to_end(start_minute_counts(message_stream(spark, landing), paths, available_now=True))
     streamed = {(r.window_start, r.transaction_count) for r in latest_rows(spark, paths.counts, ["window_start"]).collect()}
     assert streamed == batch
+    report = spark.read.parquet(paths.report).collect()
+    assert len({r.window_end for r in report}) == len(report) >= len(batch) - 1
+    by_end = {r.window_end: r.line for r in report}
+    for start, n in batch:
+        end = start + dt.timedelta(minutes=1)
+        if end in by_end:
+            assert by_end[end].endswith(f": {n}")
     rejects = spark.read.parquet(paths.rejects).count()
     assert rejects == decode_messages(messages).where(~F.col("accepted")).count()
     assert sum(n for _, n in streamed) + rejects == messages.count()

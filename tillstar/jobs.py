@@ -360,7 +360,10 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return msg.rejected_messages(_messages(spark, folder))
+    """Undecodable deliveries stored in a rejects table, read back."""
+    path = f"{run_folder(spark, 'rejects')}/rejects"
+    reports.store_rejects(_messages(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def typed_transaction_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,7 +379,10 @@ def minute_counts_with_zeros(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minute_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.minute_report_lines(_messages(spark, folder))
+    """The per-minute report lines, idle minutes included, written to a report table and read back."""
+    path = f"{run_folder(spark, 'report')}/lines"
+    reports.write_report(reports.minute_report_lines(_messages(spark, folder)), path)
+    return spark.read.parquet(path)
 
 
 def distinct_messages_per_minute(spark: SparkSession, folder: str) -> DataFrame:

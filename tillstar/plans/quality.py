@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tillstar.functions.dates import parse_month_first_date
 from tillstar.operators.ordered import prefix_max_before
 from tillstar.schemas import SOURCES
+from tillstar.sources.tables import schema_problems
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -111,29 +112,8 @@ def customer_field_quality(customers: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack(4, {rows}) AS (column_name, nulls, padded, invalid)")
 
 
-def schema_problems(name: str, actual: StructType, declared: StructType) -> list[tuple[str, str, str]]:
-    """(table, column, 'missing' | 'extra' | 'type') for each difference between two schemas."""
-    have = {f.name: f.dataType for f in actual.fields}
-    want = {f.name: f.dataType for f in declared.fields}
-    out = [(name, c, "missing") for c in want if c not in have]
-    out += [(name, c, "extra") for c in have if c not in want]
-    out += [(name, c, "type") for c in want if c in have and have[c] != want[c]]
-    return out
-
-
-class SchemaDriftError(ValueError):
-    """An extract does not match its declared schema."""
-
-
 def schema_drift(spark: SparkSession, tables: dict[str, DataFrame],
                  declared: dict[str, StructType] = SOURCES) -> DataFrame:
     """Missing, extra and retyped columns of each table against its declared schema."""
     problems = [p for name, df in tables.items() for p in schema_problems(name, df.schema, declared[name])]
     return spark.createDataFrame(problems, "table_name string, column_name string, problem string")
-
-
-def require_declared_schema(name: str, df: DataFrame, declared: dict[str, StructType] = SOURCES) -> None:
-    """Stop a load when an extract's columns or types differ from the declared schema."""
-    problems = schema_problems(name, df.schema, declared[name])
-    if problems:
-        raise SchemaDriftError(f"{name}: " + ", ".join(f"{c} {p}" for _, c, p in problems))

@@ -28,13 +28,36 @@ def declared_schema(name: str) -> StructType:
         raise KeyError(f"no declared schema for source table {name!r}") from None
 
 
+class SchemaDriftError(ValueError):
+    """A stored table does not match its declared schema."""
+
+
+def schema_problems(name: str, actual: StructType, declared: StructType) -> list[tuple[str, str, str]]:
+    """(table, column, 'missing' | 'extra' | 'type') for each difference between two schemas."""
+    have = {f.name: f.dataType for f in actual.fields}
+    want = {f.name: f.dataType for f in declared.fields}
+    out = [(name, c, "missing") for c in want if c not in have]
+    out += [(name, c, "extra") for c in have if c not in want]
+    out += [(name, c, "type") for c in want if c in have and have[c] != want[c]]
+    return out
+
+
 class ParquetSource:
-    """Tables stored as ``<folder>/<name>.parquet`` (a file or a folder of parts)."""
+    """Tables stored as ``<folder>/<name>.parquet`` (a file or a folder of parts).
+
+    With ``validate`` (the default) each read first compares the stored
+    schema (file metadata only) with the declared one and raises
+    :class:`SchemaDriftError` on a missing, extra or retyped column, so a
+    drifted extract stops the load instead of being cast silently.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: dict[str, StructType] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, schemas: dict[str, StructType] | None = None,
+                 validate: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schemas = schemas or SOURCES
+        self.validate = validate
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -42,6 +65,11 @@ class ParquetSource:
     def read(self, name: str) -> DataFrame:
         """Every row and column of ``name``, typed by the declared schema (never inferred)."""
         schema = self.schemas.get(name) or declared_schema(name)
+        if self.validate and name not in self._checked:
+            problems = schema_problems(name, self.spark.read.parquet(self.path(name)).schema, schema)
+            if problems:
+                raise SchemaDriftError(f"{name}: " + ", ".join(f"{c} {p}" for _, c, p in problems))
+            self._checked.add(name)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
 

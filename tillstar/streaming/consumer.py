@@ -9,6 +9,9 @@ restarted job resumes where it stopped:
 ``events``   decoded, typed events, one row per accepted delivery (file sink,
              exactly once through its commit log);
 ``rejects``  deliveries that are not UTF-8 JSON, with the reason (file sink);
+``report``   one line per minute once the watermark has closed it (append
+             mode: each minute is reported exactly once; the minute still
+             open when input pauses is reported when later data closes it);
 ``counts``   accepted deliveries per UTC minute of arrival.  The windowed
              count keeps one state entry per open minute and drops it once the
              watermark passes the minute; each micro-batch writes the minutes
@@ -76,6 +79,10 @@ class ConsumerPaths:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
+    @property
+    def report(self) -> str:
+        return f"{self.root}/report"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -121,12 +128,29 @@ def start_keyed_counts(counts: DataFrame, folder: str, checkpoint: str, availabl
     return _trigger(writer, available_now, interval).start()
 
 
+def start_closed_minute_report(deliveries: DataFrame, paths: ConsumerPaths, watermark: str = "2 minutes",
+                               label: str = "Total transaksi dalam 1 menit terakhir: ",
+                               available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Append one report line per minute, once the watermark has closed the minute."""
+    from tillstar.streaming.reports import report_lines
+
+    lines = report_lines(minute_counts(deliveries, watermark=watermark), label)
+    writer = lines.writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", paths.checkpoint("report"))
+    return _trigger(writer, available_now, interval).start(paths.report)
+
+
 def start_minute_counts(deliveries: DataFrame, paths: ConsumerPaths, watermark: str = "2 minutes",
-                        available_now: bool = False, interval: str = "10 seconds") -> list[StreamingQuery]:
-    """The consumer job: per-minute counts of accepted deliveries plus the rejects table."""
+                        available_now: bool = False, interval: str = "10 seconds",
+                        report: bool = True) -> list[StreamingQuery]:
+    """The consumer job: per-minute counts, the rejects table and the closed-minute report."""
     counts = start_keyed_counts(minute_counts(deliveries, watermark=watermark), paths.counts,
                                 paths.checkpoint("counts"), available_now, interval)
-    return [counts, start_rejects_sink(deliveries, paths, available_now, interval)]
+    queries = [counts, start_rejects_sink(deliveries, paths, available_now, interval)]
+    if report:
+        queries.append(start_closed_minute_report(deliveries, paths, watermark, available_now=available_now,
+                                                  interval=interval))
+    return queries
 
 
 def latest_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
