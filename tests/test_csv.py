@@ -17,18 +17,18 @@ AWKWARD = [
 
 
 def test_round_trip(spark):
-    path = f"{run_folder(spark, 'csv-test')}/products"
+    folder = f"{run_folder(spark, 'csv-test')}/products"
     df = spark.createDataFrame(AWKWARD, PRODUCTS)
-    write_csv_extract(df, path)
-    write_csv_extract(df, path)
+    first = write_csv_extract(df, folder)
+    path = write_csv_extract(df, folder)
+    assert path != first and read_csv_extract(spark, first, PRODUCTS).count() == len(AWKWARD)
     back = sorted(tuple(r) for r in read_csv_extract(spark, path, PRODUCTS).collect())
     expected = sorted((a, b if b != "" else None, c if c != "" else None, d) for a, b, c, d in AWKWARD)
     assert back == expected
 
 
 def test_empty_slice_gives_typed_empty_table(spark):
-    path = f"{run_folder(spark, 'csv-test')}/empty"
-    write_csv_extract(spark.createDataFrame([], PRODUCTS), path)
+    path = write_csv_extract(spark.createDataFrame([], PRODUCTS), f"{run_folder(spark, 'csv-test')}/empty")
     df = read_csv_extract(spark, path, PRODUCTS)
     assert df.count() == 0 and df.schema == PRODUCTS
     assert read_csv_as_text(spark, path, PRODUCTS.fieldNames()).count() == 0
@@ -45,8 +45,7 @@ def test_type_detection(spark):
 
 
 def test_load_inferred(spark):
-    path = f"{run_folder(spark, 'csv-test')}/inferred"
-    write_csv_extract(spark.createDataFrame(AWKWARD, PRODUCTS), path)
+    path = write_csv_extract(spark.createDataFrame(AWKWARD, PRODUCTS), f"{run_folder(spark, 'csv-test')}/inferred")
     typed, types = load_csv_inferred(spark, path)
     assert types == {"product_id": "bigint", "product_name": "string", "category": "string", "price": "double"}
     assert typed.where("price IS NULL").count() == 1

@@ -126,26 +126,25 @@ def schema_drift_check(spark: SparkSession, folder: str) -> DataFrame:
 # -- CSV extracts ----------------------------------------------------------------------------
 
 def export_csv(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Write the run date's customers to a CSV extract (twice: the second replaces the first), read back as text."""
-    path = f"{run_folder(spark, 'extract')}/customers"
+    """Write the run date's customers to a CSV extract (twice: the second supersedes the first), read back as text."""
+    extracts = f"{run_folder(spark, 'extract')}/customers"
     day = slice_by_text_date(_t(spark, folder, "customers"), "signup_date", run_date)
-    csvio.write_csv_extract(day, path)
-    csvio.write_csv_extract(day, path)
-    return csvio.read_csv_as_text(spark, path, day.columns)
+    csvio.write_csv_extract(day, extracts)
+    latest = csvio.write_csv_extract(day, extracts)
+    return csvio.read_csv_as_text(spark, latest, day.columns)
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Products written to a CSV extract and loaded back with the declared schema."""
-    path = f"{run_folder(spark, 'extract')}/products"
-    csvio.write_csv_extract(_t(spark, folder, "products"), path)
+    path = csvio.write_csv_extract(_t(spark, folder, "products"), f"{run_folder(spark, 'extract')}/products")
     return csvio.read_csv_extract(spark, path, SOURCES["products"])
 
 
 def load_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Products through a CSV extract, typed from the values and staged; per column its type and count."""
     root = run_folder(spark, "extract")
-    csvio.write_csv_extract(_t(spark, folder, "products"), f"{root}/products")
-    typed, types = csvio.load_csv_inferred(spark, f"{root}/products")
+    path = csvio.write_csv_extract(_t(spark, folder, "products"), f"{root}/products")
+    typed, types = csvio.load_csv_inferred(spark, path)
     wh = Warehouse.fresh(spark, "staging")
     wh.create()
     run_stage(spark, wh.database, "products", typed)

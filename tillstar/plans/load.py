@@ -78,8 +78,7 @@ def ingest_manifest(spark: SparkSession, source: Source, warehouse: Warehouse, r
         def run():
             df = extract(source, entry, run_date)
             if csv_folder and entry.date_column:
-                path = f"{csv_folder}/{entry.name}"
-                write_csv_extract(df, path)
+                path = write_csv_extract(df, f"{csv_folder}/{entry.name}")
                 df = read_csv_extract(spark, path, df.schema)
             return stage_table(spark, warehouse.database, entry.name, df, run_date if entry.date_column else None)
         return run

@@ -14,9 +14,9 @@ block, a failed write leaves the old ones in place, and superseded versions
 stay on disk as backups (the operator decides when to remove them).  One writer per warehouse is
 assumed, as with a daily schedule that runs one day at a time.
 
-``load_log`` records each finished step of each run date, which is what lets
-a backfill resume without reloading finished days, and ``staged`` marks the
-run date whose extracts are in the staging tables.
+``load_log`` records each finished run date, which is what lets a backfill
+resume without reloading finished days; each sliced staging table carries the
+run date it holds as a table property.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from tillstar.schemas import DIMENSIONS, FACT_SALES, WAREHOUSE_TABLES
 
 _DIMS = {d.name: d for d in DIMENSIONS}
 from tillstar.session import run_folder
+from tillstar.sources.staging import staged_run_date
 
 FACT_COLUMNS = tuple(FACT_SALES.fieldNames())
 #: Keys per dimension block.
@@ -55,7 +56,6 @@ class Warehouse:
         self.database = database
         self.location = location.rstrip("/")
         self._log: set[tuple[dt.date, str]] | None = None
-        self._staged: dt.date | None = None
         #: Bytes of each staged table, observed while staging in this process.
         self.staged_bytes: dict[str, int] = {}
         #: A token per staging write, and the token each dimension was last merged from.
@@ -136,20 +136,19 @@ class Warehouse:
         rows.select(*FACT_COLUMNS).withColumn("load_date", F.lit(run_date)).write.insertInto(self.name("fact_sales"))
 
     def replace_fact_day(self, rows: DataFrame, run_date: dt.date) -> None:
-        """Replace the run date's fact folder with ``rows``.
+        """Make ``rows`` the whole content of the run date's fact partition.
 
-        ``rows`` usually reads the fact table itself, so it is first written to
-        a scratch folder; the overwrite then reads that copy.
+        The rows are written to a new folder and the partition is pointed at
+        it; the folder an interrupted run left is no longer read, not deleted.
         """
-        scratch = f"{self.location}/_scratch/fact-{uuid.uuid4().hex[:8]}"
-        rows.select(*FACT_COLUMNS).write.parquet(scratch)
-        view = f"tillstar_fact_day_{uuid.uuid4().hex[:8]}"
-        self.spark.read.parquet(scratch).createOrReplaceTempView(view)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name('fact_sales')} PARTITION (load_date = DATE'{run_date.isoformat()}') "
-            f"SELECT {', '.join(FACT_COLUMNS)} FROM {view}"
-        )
-        self.spark.catalog.dropTempView(view)
+        path = self._new_version(f"fact_sales/load_date={run_date.isoformat()}")
+        rows.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(path)
+        spec = f"PARTITION (load_date = DATE'{run_date.isoformat()}')"
+        if run_date in self.fact_days():
+            self.spark.sql(f"ALTER TABLE {self.name('fact_sales')} {spec} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name('fact_sales')} ADD {spec} LOCATION '{path}'")
+        self.spark.sql(f"REFRESH TABLE {self.name('fact_sales')}")
 
     def fact_days(self) -> set[dt.date]:
         """Load days that have a fact folder."""
@@ -187,10 +186,7 @@ class Warehouse:
 
     def _read_log(self) -> set[tuple[dt.date, str]]:
         if self._log is None:
-            rows = self.table("load_log").select("run_date", "step", "finished_at").collect()
-            self._log = {(r[0], r[1]) for r in rows}
-            staged = [r for r in rows if r[1] == "staged"]
-            self._staged = max(staged, key=lambda r: r[2])[0] if staged else None
+            self._log = {(r[0], r[1]) for r in self.table("load_log").select("run_date", "step").collect()}
         return self._log
 
     def record(self, run_date: dt.date, step: str) -> None:
@@ -201,8 +197,6 @@ class Warehouse:
             F.current_timestamp().alias("finished_at"),
         ).write.insertInto(self.name("load_log"))
         self._log.add((run_date, step))
-        if step == "staged":
-            self._staged = run_date
 
     def finished_steps(self, run_date: dt.date) -> set[str]:
         return {step for day, step in self._read_log() if day == run_date}
@@ -211,14 +205,9 @@ class Warehouse:
         """Run dates in ``[first, last]`` whose load finished (step 'done' recorded)."""
         return {day for day, step in self._read_log() if step == "done" and first <= day <= last}
 
-    def staged_date(self, names: list[str] | None = None) -> dt.date | None:
-        """The run date the staging tables hold: the date recorded on each of ``names``
-        (None unless they all agree), or else the latest 'staged' record."""
-        if names:
-            from tillstar.sources.staging import staged_run_date
-            dates = {staged_run_date(self.spark, self.database, n) for n in names}
-            if len(dates) != 1 or None in dates:
-                return None
-            return dt.date.fromisoformat(dates.pop())
-        self._read_log()
-        return self._staged
+    def staged_date(self, names: list[str]) -> dt.date | None:
+        """The run date recorded on each of the staging tables ``names`` (None unless they all agree)."""
+        dates = {staged_run_date(self.spark, self.database, n) if self.exists(f"stg_{n}") else None for n in names}
+        if len(dates) != 1 or None in dates:
+            return None
+        return dt.date.fromisoformat(dates.pop())

@@ -1,6 +1,8 @@
 """CSV extracts in the source system's dialect.
 
-Extracts are written with a header, fields holding a comma, a double quote or
+Each extract is written to a new folder and its path returned; a newer
+extract of a table supersedes the earlier ones, which are never deleted
+(they are kept for audit).  Extracts are written with a header, fields holding a comma, a double quote or
 a line break are quoted with doubled inner quotes, spaces and backslashes are
 kept, and NULL and the empty string are both written as an empty field (so
 both load back as NULL).  An extract is a Spark CSV dataset: a folder of part
@@ -12,6 +14,9 @@ parallel.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -29,9 +34,15 @@ _DIALECT = {
 }
 
 
-def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Replace the extract at ``path`` with ``df`` (header line, then one record per row)."""
-    df.write.mode("overwrite").options(**_DIALECT).csv(path)
+def write_csv_extract(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new extract below ``folder`` and return its path.
+
+    The extract is a header line, then one record per row, in every part file.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{folder.rstrip('/')}/extract-{stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").options(**_DIALECT).csv(path)
+    return path
 
 
 def _reader(spark: SparkSession):

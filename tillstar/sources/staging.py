@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,18 +26,29 @@ class LoadStatistics:
 
 
 def stage_table(spark: SparkSession, database: str, name: str, df: DataFrame,
-                run_date=None) -> LoadStatistics:
+                run_date=None, folder: str | None = None) -> LoadStatistics:
     """Create ``<database>.stg_<name>`` if missing and replace its content with ``df``.
 
-    The row count is observed while the rows are written, so no second pass
-    over the data is needed.  An empty ``df`` leaves an empty, typed table.
+    The rows are written to a new folder (below ``folder``, by default the
+    database's location) and the table is then pointed at it, so the switch
+    is atomic for readers and earlier extracts are never deleted.  The row
+    count is observed while the rows are written, so no second pass over the
+    data is needed.  An empty ``df`` leaves an empty, typed table.
     ``run_date`` is stored as the table property ``tillstar.run_date`` so a
     later refresh can tell whether staging holds its day.
     """
     table = f"stg_{name}"
     obs = Observation(f"stage_{name}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
-    observed.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{table}")
+    if folder is None:
+        folder = spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'").first()["info_value"]
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{folder.rstrip('/')}/{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+    observed.write.mode("errorifexists").parquet(path)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({ddl}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE `{database}`.`{table}` SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE `{database}`.`{table}`")
     if run_date is not None:
         spark.sql(f"ALTER TABLE `{database}`.`{table}` SET TBLPROPERTIES ('tillstar.run_date' = '{run_date}')")
     metrics = obs.get
@@ -49,11 +62,3 @@ def staged_run_date(spark: SparkSession, database: str, name: str) -> str | None
     """The run date recorded on ``stg_<name>``, or None."""
     rows = spark.sql(f"SHOW TBLPROPERTIES `{database}`.`stg_{name}`").collect()
     return next((r["value"] for r in rows if r["key"] == "tillstar.run_date"), None)
-
-
-def statistics_frame(spark: SparkSession, stats: list[LoadStatistics]) -> DataFrame:
-    """Load statistics as a DataFrame (table_name, row_count, column_count)."""
-    return spark.createDataFrame(
-        [(s.table_name, s.row_count, s.column_count) for s in stats],
-        "table_name string, row_count bigint, column_count int",
-    )

@@ -115,8 +115,10 @@ def start_rejects_sink(deliveries: DataFrame, paths: ConsumerPaths, available_no
 
 
 def _batch_writer(folder: str):
+    # A replayed batch appends a second, identical copy of its rows under the same batch id;
+    # readers keep one row per key from the latest batch, so nothing is deleted.
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{folder}/batch_id={batch_id}")
     return write
 
 
