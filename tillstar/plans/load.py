@@ -10,8 +10,9 @@ Failure rules: a failed extract stops the run before the refresh, so the
 warehouse is never refreshed from stale staging; all four upserts are checked
 for ambiguous keys *before* anything is written, so a day refused for an
 ambiguous merge leaves every table as it was; any other failure stops the run
-at that step.  Finished steps are recorded in ``load_log`` so a restarted
-backfill resumes where it stopped.
+at that step.  Finished days are recorded in ``load_log`` so a restarted
+backfill resumes where it stopped; a day whose fact rows an interrupted run
+already appended gets its fact partition rebuilt rather than appended twice.
 """
 
 from __future__ import annotations

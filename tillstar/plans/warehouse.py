@@ -198,9 +198,6 @@ class Warehouse:
         ).write.insertInto(self.name("load_log"))
         self._log.add((run_date, step))
 
-    def finished_steps(self, run_date: dt.date) -> set[str]:
-        return {step for day, step in self._read_log() if day == run_date}
-
     def finished_days(self, first: dt.date, last: dt.date) -> set[dt.date]:
         """Run dates in ``[first, last]`` whose load finished (step 'done' recorded)."""
         return {day for day, step in self._read_log() if step == "done" and first <= day <= last}
