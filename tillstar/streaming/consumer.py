@@ -41,6 +41,22 @@ def message_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parq
     return reader.parquet(folder)
 
 
+def kafka_message_stream(spark: SparkSession, servers: str, topic: str,
+                         starting_offsets: str = "earliest") -> DataFrame:
+    """Deliveries from a Kafka topic in the same shape (needs the spark-sql-kafka connector).
+
+    message_id is topic-partition-offset, so a record read again after a
+    restart keeps its id; publish_time is the broker timestamp and arrival_ts
+    the time the micro-batch reads it.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return raw.select(
+        F.concat_ws("-", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("message_id"),
+        F.col("timestamp").alias("publish_time"), F.current_timestamp().alias("arrival_ts"),
+        F.col("value").alias("payload"))
+
+
 def minute_counts(deliveries: DataFrame, time_col: str = "arrival_ts", watermark: str = "2 minutes",
                   window: str = "1 minute") -> DataFrame:
     """Accepted deliveries per tumbling window of ``time_col`` (streaming or batch)."""
