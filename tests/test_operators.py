@@ -111,3 +111,14 @@ def test_sample_is_reproducible_and_whole(spark):
     ids = set(a)
     assert all(a.count(i) == 2 for i in list(ids)[:20])
     assert abs(len(ids) - 200) <= 4 * (20000 * 0.01 * 0.99) ** 0.5
+
+
+def test_running_sum(spark):
+    from tillstar.operators.ordered import running_sum
+
+    rows = [(i, float(i % 7) - 2.5) for i in range(1, 300)]
+    got = {r.k: r.total for r in running_sum(spark.createDataFrame(rows, "k bigint, v double"), "k", "v", "total", 6).collect()}
+    acc = 0.0
+    for k, v in rows:
+        acc += v
+        assert abs(got[k] - acc) < 1e-9

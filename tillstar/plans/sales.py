@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import normalise_label
 from tillstar.operators.incremental import all_sales_lines, sales_lines, slice_by_date
+from tillstar.operators.ordered import running_sum
 from tillstar.session import maybe_broadcast
 
 
@@ -177,15 +178,16 @@ def basket_stats_per_day(transactions: DataFrame, items: DataFrame) -> DataFrame
 def running_revenue(transactions: DataFrame, items: DataFrame) -> DataFrame:
     """Cumulative revenue by day within each month and overall.
 
-    The window runs over one row per sales day, a table bounded by the calendar.
+    Month-to-date is a window per month; the overall running total is a
+    prefix sum over range partitions of the days, so no single task holds
+    the whole history.
     """
     daily = daily_figures(transactions, items).select("sale_date", "revenue")
-    upto = Window.orderBy("sale_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     month = (Window.partitionBy(F.trunc("sale_date", "month")).orderBy("sale_date")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.select("sale_date", "revenue",
-                        F.sum("revenue").over(month).alias("month_to_date"),
-                        F.sum("revenue").over(upto).alias("to_date"))
+    with_month = daily.withColumn("month_to_date", F.sum("revenue").over(month))
+    return running_sum(with_month, "sale_date", "revenue", "to_date").select(
+        "sale_date", "revenue", "month_to_date", "to_date")
 
 
 def product_rank_in_category(transactions: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
