@@ -75,3 +75,14 @@ def test_published_messages_parse_back(spark):
                     (3, 8, 9, 1, 2.0, "2025-09-02 00:00:00")]
     decoded = decode_messages(msgs.withColumn("arrival_ts", F.current_timestamp()))
     assert decoded.where("accepted").count() == 3 and decoded.where("valid").count() == 1
+
+
+def test_events_sink_equals_batch(spark, small):
+    from tillstar.functions.messages import typed_events
+    from tillstar.streaming.consumer import start_events_sink
+
+    paths = ConsumerPaths(run_folder(spark, "events-test"))
+    run_to_end(start_events_sink(message_stream(spark, small, "transaction_messages.parquet"), paths, available_now=True))
+    streamed = sorted((tuple(r) for r in spark.read.parquet(paths.events).collect()), key=str)
+    batch = sorted((tuple(r) for r in typed_events(read_table(spark, small, "transaction_messages")).collect()), key=str)
+    assert streamed == batch

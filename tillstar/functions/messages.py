@@ -161,6 +161,19 @@ def decode_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     return out.withColumn("valid", F.col("accepted") & is_object & complete).drop("_fast", "_slow")
 
 
+DECODED_COLUMNS = (
+    "message_id", "publish_time", "arrival_ts", "payload", "accepted", "reason", "transaction_id", "customer_id",
+    "product_id", "quantity", "price", "event_ts", "valid",
+)
+
+
+def ensure_decoded(deliveries: DataFrame) -> DataFrame:
+    """Deliveries with their decoding columns: decoded now, or as already stored by a decoder."""
+    if "accepted" in deliveries.columns:
+        return deliveries
+    return decode_messages(deliveries)
+
+
 def accepted_messages(messages: DataFrame) -> DataFrame:
     """Deliveries the consumer accepts: message_id, arrival_ts, payload_text."""
     return decode_messages(messages).where("accepted").select("message_id", "arrival_ts", "payload_text")

@@ -3,8 +3,11 @@
 Input is any streaming DataFrame of deliveries (``message_id, publish_time,
 arrival_ts, payload``): a folder of Parquet files written by a broker sink or
 by :func:`tillstar.streaming.publish.publish_to_folder`, or Kafka mapped to
-that shape.  Three sinks are written, each under its own checkpoint so a
-restarted job resumes where it stopped:
+that shape.  A decoder query decodes each delivery once and appends it, with
+its verdict and typed fields, to the ``decoded`` table (a file sink, exactly
+once through its commit log); the other queries read that table as a stream
+and never decode again.  Each query has its own checkpoint, so a restarted
+job resumes where it stopped:
 
 ``events``   decoded, typed events, one row per accepted delivery (file sink,
              exactly once through its commit log);
@@ -28,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.functions.messages import EVENT_COLUMNS, decode_messages
+from tillstar.functions.messages import DECODED_COLUMNS, EVENT_COLUMNS, decode_messages, ensure_decoded
 from tillstar.schemas import TRANSACTION_MESSAGES
 
 
@@ -60,7 +63,7 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str,
 def minute_counts(deliveries: DataFrame, time_col: str = "arrival_ts", watermark: str = "2 minutes",
                   window: str = "1 minute") -> DataFrame:
     """Accepted deliveries per tumbling window of ``time_col`` (streaming or batch)."""
-    accepted = decode_messages(deliveries).where("accepted").select(time_col)
+    accepted = ensure_decoded(deliveries).where("accepted").select(time_col)
     if deliveries.isStreaming:
         accepted = accepted.withWatermark(time_col, watermark)
     counts = accepted.groupBy(F.window(time_col, window).alias("w")).agg(F.count(F.lit(1)).alias("transaction_count"))
@@ -70,7 +73,7 @@ def minute_counts(deliveries: DataFrame, time_col: str = "arrival_ts", watermark
 
 def valid_event_totals(deliveries: DataFrame, keys: list, watermark: str = "2 minutes") -> DataFrame:
     """Valid events per group of ``keys`` (columns over the decoded events): count, units, amount."""
-    events = decode_messages(deliveries).where("valid")
+    events = ensure_decoded(deliveries).where("valid")
     if deliveries.isStreaming:
         events = events.withWatermark("arrival_ts", watermark)
     return events.groupBy(*keys).agg(
@@ -87,6 +90,10 @@ class ConsumerPaths:
     def events(self) -> str:
         return f"{self.root}/events"
 
+    @property
+    def decoded(self) -> str:
+        return f"{self.root}/decoded"
+
     @property
     def rejects(self) -> str:
         return f"{self.root}/rejects"
@@ -110,7 +117,7 @@ def _trigger(writer, available_now: bool, interval: str):
 def start_events_sink(deliveries: DataFrame, paths: ConsumerPaths, available_now: bool = False,
                       interval: str = "10 seconds") -> list[StreamingQuery]:
     """Append typed events and rejects to their tables; returns both running queries."""
-    decoded = decode_messages(deliveries)
+    decoded = ensure_decoded(deliveries)
     events = decoded.where("accepted").select(*EVENT_COLUMNS)
     rejects = decoded.where(~F.col("accepted")).select("message_id", "arrival_ts", "payload", "reason")
     queries = []
@@ -124,7 +131,7 @@ def start_events_sink(deliveries: DataFrame, paths: ConsumerPaths, available_now
 def start_rejects_sink(deliveries: DataFrame, paths: ConsumerPaths, available_now: bool = False,
                        interval: str = "10 seconds") -> StreamingQuery:
     """Append rejected deliveries, with their reason, to the rejects table."""
-    rejects = decode_messages(deliveries).where(~F.col("accepted")).select("message_id", "arrival_ts", "payload", "reason")
+    rejects = ensure_decoded(deliveries).where(~F.col("accepted")).select("message_id", "arrival_ts", "payload", "reason")
     writer = rejects.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", paths.checkpoint("rejects"))
     return _trigger(writer, available_now, interval).start(paths.rejects)
@@ -158,17 +165,41 @@ def start_closed_minute_report(deliveries: DataFrame, paths: ConsumerPaths, wate
     return _trigger(writer, available_now, interval).start(paths.report)
 
 
+def start_decoder(deliveries: DataFrame, paths: ConsumerPaths, available_now: bool = False,
+                  interval: str = "10 seconds") -> StreamingQuery:
+    """Decode each delivery once and append it, with verdict and typed fields, to the decoded table."""
+    decoded = decode_messages(deliveries).select(*DECODED_COLUMNS)
+    writer = decoded.writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", paths.checkpoint("decoded"))
+    return _trigger(writer, available_now, interval).start(paths.decoded)
+
+
+def decoded_stream(spark: SparkSession, paths: ConsumerPaths) -> DataFrame:
+    """The decoded table read as a stream (only files its writer committed)."""
+    schema = decode_messages(spark.createDataFrame([], TRANSACTION_MESSAGES)).select(*DECODED_COLUMNS).schema
+    return spark.readStream.schema(schema).parquet(paths.decoded)
+
+
 def start_minute_counts(deliveries: DataFrame, paths: ConsumerPaths, watermark: str = "2 minutes",
                         available_now: bool = False, interval: str = "10 seconds",
                         report: bool = True) -> list[StreamingQuery]:
-    """The consumer job: per-minute counts, the rejects table and the closed-minute report."""
-    counts = start_keyed_counts(minute_counts(deliveries, watermark=watermark), paths.counts,
+    """The consumer job: decoder, per-minute counts, the rejects table and the closed-minute report.
+
+    With ``available_now`` the decoder first consumes all available input,
+    then the downstream queries consume what it decoded.
+    """
+    spark = deliveries.sparkSession
+    decoder = start_decoder(deliveries, paths, available_now, interval)
+    if available_now:
+        run_to_end([decoder])
+    decoded = decoded_stream(spark, paths)
+    counts = start_keyed_counts(minute_counts(decoded, watermark=watermark), paths.counts,
                                 paths.checkpoint("counts"), available_now, interval)
-    queries = [counts, start_rejects_sink(deliveries, paths, available_now, interval)]
+    queries = [counts, start_rejects_sink(decoded, paths, available_now, interval)]
     if report:
-        queries.append(start_closed_minute_report(deliveries, paths, watermark, available_now=available_now,
+        queries.append(start_closed_minute_report(decoded, paths, watermark, available_now=available_now,
                                                   interval=interval))
-    return queries
+    return queries if available_now else [decoder] + queries
 
 
 def latest_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
