@@ -167,3 +167,25 @@ def test_typed_events_whole_table(spark, model):
     assert got == expected
     rejected = collections.Counter(r["id"] for r in rows if not r["accepted"])
     assert collections.Counter(r[0] for r in _rows(jobs.reject_messages(spark, folder))) == rejected
+
+
+def test_streamed_event_totals(spark, model):
+    folder, rows = model
+    per_minute = collections.defaultdict(lambda: [0, 0, 0.0])
+    per_hour = collections.defaultdict(lambda: [0, 0])
+    for r in rows:
+        if r["valid"]:
+            f = r["fields"]
+            m = per_minute[_minute(r["arr"])]
+            m[0] += 1
+            m[1] += f["quantity"]
+            m[2] += f["price"]
+            h = per_hour[(r["arr"].replace(minute=0, second=0, microsecond=0), f["product_id"])]
+            h[0] += 1
+            h[1] += f["quantity"]
+    got = {r[0]: r for r in _rows(jobs.stream_sales_per_minute(spark, folder))}
+    assert set(got) == set(per_minute)
+    for m, (n, units, amount) in per_minute.items():
+        assert got[m][1] == m + MINUTE and got[m][2:4] == (n, units) and abs(got[m][4] - amount) < 1e-6
+    hours = {(r[0], r[1]): (r[2], r[3]) for r in _rows(jobs.stream_product_counts(spark, folder))}
+    assert hours == {k: tuple(v) for k, v in per_hour.items()}
