@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from tillstar import jobs
 from tillstar.operators.incremental import fact_candidates, new_fact_rows, slice_by_date, slice_by_text_date
@@ -39,3 +40,14 @@ def test_reports_have_no_row_python_and_no_cartesian(spark, small):
 def test_column_pruning(spark, small):
     plan = _plan(jobs.returns_by_product(spark, small))
     assert "ReadSchema: struct<product_id:bigint,quantity:bigint,price:double>" in plan
+
+
+def test_fact_guard_range_reaches_the_scan(spark, small):
+    txns = slice_by_date(read_table(spark, small, "transactions"), "transaction_date", dt.date(2025, 10, 15))
+    cand = fact_candidates(txns, read_table(spark, small, "transaction_items"), small=True)
+    history = read_table(spark, small, "transaction_items").selectExpr(
+        "transaction_id", "transaction_id AS customer_id", "product_id", "quantity", "price AS total_price")
+    plan = _plan(new_fact_rows(cand, history, small=True, id_bounds=(100, 200)))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert any(re.search(r"DataFilters: \[.*transaction_id#\d+L >= 100\).*transaction_id#\d+L <= 200\)", line)
+               for line in scans)

@@ -73,9 +73,9 @@ def customer_cities(customers: DataFrame) -> DataFrame:
 def sales_by_city(transactions: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, buyers and receipts per customer city."""
     lines = all_sales_lines(transactions, items, extra=())
-    # one row per customer: broadcast when measured small, so the guest account's many
-    # lines are not funnelled into one shuffle partition
-    lines = lines.join(maybe_broadcast(customer_cities(customers)), "customer_id", "left")
+    # Adaptive execution broadcasts the per-customer cities when they turn out small and
+    # otherwise splits the guest account's many lines across tasks (skew join).
+    lines = lines.join(customer_cities(customers), "customer_id", "left")
     return lines.groupBy("city").agg(
         F.count_distinct("customer_id").alias("buyers"),
         F.count_distinct("transaction_id").alias("receipts"),
