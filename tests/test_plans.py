@@ -51,3 +51,14 @@ def test_fact_guard_range_reaches_the_scan(spark, small):
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
     assert any(re.search(r"DataFilters: \[.*transaction_id#\d+L >= 100\).*transaction_id#\d+L <= 200\)", line)
                for line in scans)
+
+
+def test_day_items_range_reaches_the_scan(spark, small):
+    txns = slice_by_date(read_table(spark, small, "transactions"), "transaction_date", dt.date(2025, 10, 15))
+    plan = _plan(fact_candidates(txns, read_table(spark, small, "transaction_items"), small=True,
+                                 id_bounds=(100, 200)))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "transaction_items" in line]
+    assert scans
+    assert all(re.search(r"DataFilters: \[.*transaction_id#\d+L >= 100\).*transaction_id#\d+L <= 200\)", line)
+               and "PushedFilters: [IsNotNull(transaction_id), GreaterThanOrEqual(transaction_id,100)" in line
+               for line in scans)

@@ -43,7 +43,7 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def sales_lines(transactions: DataFrame, items: DataFrame, extra: tuple[str, ...] = (),
-                small: bool | None = None) -> DataFrame:
+                small: bool | None = None, id_bounds: tuple[int, int] | None = None) -> DataFrame:
     """Pair transactions with their items on transaction_id: the sales lines.
 
     NULL ids never match and repeated rows on either side multiply.  Columns:
@@ -51,10 +51,14 @@ def sales_lines(transactions: DataFrame, items: DataFrame, extra: tuple[str, ...
     columns of ``transactions``.  When the transactions side is proven small
     (one day's slice) it is broadcast and the items are scanned without a
     shuffle.  ``small`` passes an already known size verdict for the
-    transactions side.
+    transactions side.  ``id_bounds`` (the smallest and largest id of
+    ``transactions``) adds a redundant range filter on the items that reaches
+    the Parquet scan, so row groups of other periods are skipped.
     """
     headers = transactions.select("transaction_id", "customer_id", *extra).where(F.col("transaction_id").isNotNull())
     lines = items.select("transaction_id", "product_id", "quantity", "price").where(F.col("transaction_id").isNotNull())
+    if id_bounds is not None:
+        lines = lines.where(F.col("transaction_id").between(*id_bounds))
     return lines.join(maybe_broadcast(headers, small), "transaction_id").select(
         "transaction_id", "customer_id", "product_id", "quantity", "price", *extra
     )
@@ -69,9 +73,11 @@ def all_sales_lines(transactions: DataFrame, items: DataFrame, extra: tuple[str,
     )
 
 
-def fact_candidates(transactions: DataFrame, items: DataFrame, small: bool | None = None) -> DataFrame:
+def fact_candidates(transactions: DataFrame, items: DataFrame, small: bool | None = None,
+                    id_bounds: tuple[int, int] | None = None) -> DataFrame:
     """The fact rows a batch of transactions yields: total_price is the item price, unchanged."""
-    return sales_lines(transactions, items, small=small).withColumnRenamed("price", "total_price").select(*FACT_COLUMNS)
+    return sales_lines(transactions, items, small=small, id_bounds=id_bounds).withColumnRenamed(
+        "price", "total_price").select(*FACT_COLUMNS)
 
 
 def new_fact_rows(candidates: DataFrame, fact: DataFrame, small: bool | None = None,

@@ -111,9 +111,9 @@ def load_fact_sales(spark: SparkSession, warehouse: Warehouse, transactions: Dat
     the guard comparing against the other days only (used when an
     interrupted run already appended part of the day).
     """
-    candidates = fact_candidates(transactions, items, small)
     lo, hi = transactions.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     bounds = None if lo is None else (lo, hi)
+    candidates = fact_candidates(transactions, items, small, bounds)
     if replace_day:
         history = spark.table(f"{warehouse.database}.fact_sales").where(f"load_date <> DATE'{run_date}'")
         warehouse.replace_fact_day(new_fact_rows(candidates, history, small, bounds), run_date)
