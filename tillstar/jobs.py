@@ -21,6 +21,7 @@ from tillstar.plans.load import backfill_range as run_backfill
 from tillstar.plans.load import daily_load as run_daily_load
 from tillstar.plans.load import ingest_manifest as run_ingest
 from tillstar.plans.load import rerun_day as run_rerun
+from tillstar.plans.one_pass import backfill_one_pass as run_one_pass
 from tillstar.plans.warehouse import Warehouse
 from tillstar.schemas import SOURCES
 from tillstar.session import ensure_utc, run_folder
@@ -178,6 +179,14 @@ def backfill_range(spark: SparkSession, folder: str, first: dt.date = BACKFILL_F
     return wh.row_counts()
 
 
+def backfill_one_pass(spark: SparkSession, folder: str, first: dt.date = BACKFILL_FIRST,
+                      last: dt.date = BACKFILL_LAST) -> DataFrame:
+    """The warehouse of daily loads from ``first`` to ``last``, each source read once; row count per table."""
+    wh = Warehouse.fresh(spark)
+    run_one_pass(spark, _source(spark, folder), wh, first, last)
+    return wh.row_counts()
+
+
 def rerun_day(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The same day loaded twice; row counts after each run and whether the second failed."""
     wh = Warehouse.fresh(spark)

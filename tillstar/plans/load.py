@@ -35,7 +35,7 @@ from tillstar.operators.incremental import (
     slice_by_text_date,
 )
 from tillstar.operators.upsert import check_merges, upsert
-from tillstar.plans.warehouse import Warehouse
+from tillstar.plans.warehouse import NULL_KEY_BLOCK, Warehouse
 from tillstar.schemas import DEFAULT_MANIFEST, DIMENSIONS, ManifestEntry
 from tillstar.session import ensure_utc, is_small, run_concurrently
 from tillstar.sources.csv import read_csv_extract, write_csv_extract
@@ -141,18 +141,28 @@ def write_dimension_versions(warehouse: Warehouse, sources: dict[str, DataFrame]
     """Tasks that each merge one dimension's touched blocks and write them (not yet published).
 
     Dimensions in ``unchanged`` were already merged from this very source, so
-    merging again would rewrite identical rows: they get no task.
+    merging its keyed rows again would rewrite identical rows; only its rows
+    with a NULL key, which match nothing and are inserted by every merge, are
+    merged again (into the NULL-key block alone).
     """
     small = small or {}
 
-    def task(dim):
+    def task(dim, source, touched):
         def run():
-            target = warehouse.dimension_blocks(dim.name, blocks[dim.name])
-            merged = upsert(target, sources[dim.name], dim.key, check=False, label=dim.name, small=small.get(dim.name))
-            return dim.name, warehouse.write_version(dim.name, merged, blocks[dim.name])
+            target = warehouse.dimension_blocks(dim.name, touched)
+            merged = upsert(target, source, dim.key, check=False, label=dim.name, small=small.get(dim.name))
+            return dim.name, warehouse.write_version(dim.name, merged, touched)
         return run
 
-    return [task(d) for d in DIMENSIONS if d.name in sources and d.name not in unchanged]
+    tasks = []
+    for d in DIMENSIONS:
+        if d.name not in sources:
+            continue
+        if d.name not in unchanged:
+            tasks.append(task(d, sources[d.name], blocks[d.name]))
+        elif NULL_KEY_BLOCK in blocks[d.name]:
+            tasks.append(task(d, sources[d.name].where(F.col(d.key).isNull()), [NULL_KEY_BLOCK]))
+    return tasks
 
 
 def upsert_dimensions(warehouse: Warehouse, sources: dict[str, DataFrame],

@@ -39,9 +39,13 @@ FACT_COLUMNS = tuple(FACT_SALES.fieldNames())
 BLOCK_KEYS = 1 << 20
 
 
+#: The block that holds every row with a NULL key.
+NULL_KEY_BLOCK = -1
+
+
 def key_block(key: str):
-    """The block of a dimension key; NULL keys share block -1."""
-    return F.coalesce(F.floor(F.col(key) / F.lit(BLOCK_KEYS)), F.lit(-1)).cast("long")
+    """The block of a dimension key; NULL keys share :data:`NULL_KEY_BLOCK`."""
+    return F.coalesce(F.floor(F.col(key) / F.lit(BLOCK_KEYS)), F.lit(NULL_KEY_BLOCK)).cast("long")
 
 
 def _ddl(schema: StructType) -> str:
@@ -198,6 +202,16 @@ class Warehouse:
         ).write.insertInto(self.name("load_log"))
         self._log.add((run_date, step))
 
+    def record_days(self, days: list[dt.date], step: str) -> None:
+        """Append one finished step for each of ``days`` to ``load_log``, in one write."""
+        self._read_log()
+        if not days:
+            return
+        self.spark.createDataFrame([(d,) for d in days], "run_date date").select(
+            "run_date", F.lit(step).alias("step"), F.current_timestamp().alias("finished_at"),
+        ).write.insertInto(self.name("load_log"))
+        self._log.update((d, step) for d in days)
+
     def finished_days(self, first: dt.date, last: dt.date) -> set[dt.date]:
         """Run dates in ``[first, last]`` whose load finished (step 'done' recorded)."""
         return {day for day, step in self._read_log() if step == "done" and first <= day <= last}
