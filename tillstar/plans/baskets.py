@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import normalise_label
-from tillstar.session import maybe_broadcast, shared_root
+from tillstar.session import fits_broadcast, maybe_broadcast, shared_root
 
 
 def receipt_items(items: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.2) -> DataF
 
     ``itemsets`` is the output of :func:`frequent_itemsets`; every subset of a
     frequent set is frequent, so antecedent and consequent supports are
-    looked up in it with joins (the frequent sets are few by construction).
+    looked up in it with joins, broadcast when the measured sets fit.
     """
     sets = itemsets.where(F.col("size") >= 2).select(F.col("items").alias("s_items"), F.col("receipts").alias("s_n"))
     # every non-empty proper subset of a set, as a bit mask over its positions
@@ -64,7 +64,8 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.2) -> DataF
     support = itemsets.select(F.col("items").alias("k"), F.col("receipts").alias("k_n"), F.col("support").alias("k_s"))
     a = support.select(F.col("k").alias("antecedent"), F.col("k_n").alias("a_n"))
     c = support.select(F.col("k").alias("consequent"), F.col("k_s").alias("c_support"))
-    out = rules.join(F.broadcast(a), "antecedent").join(F.broadcast(c), "consequent")
+    small = fits_broadcast(support)
+    out = rules.join(maybe_broadcast(a, small), "antecedent").join(maybe_broadcast(c, small), "consequent")
     confidence = F.col("s_n") / F.col("a_n")
     return out.select(
         "antecedent", "consequent", F.col("s_n").alias("receipts"), confidence.alias("confidence"),

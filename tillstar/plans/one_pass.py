@@ -44,7 +44,7 @@ from tillstar.operators.upsert import AmbiguousMergeError
 from tillstar.plans.load import BackfillResult, backfill_range, upsert_dimensions
 from tillstar.plans.warehouse import Warehouse
 from tillstar.schemas import DEFAULT_MANIFEST, DIMENSIONS, Dimension, ManifestEntry
-from tillstar.session import ensure_utc, is_small, maybe_broadcast, run_concurrently
+from tillstar.session import ensure_utc, is_small, run_concurrently
 from tillstar.sources.staging import stage_table
 from tillstar.sources.tables import Source
 
@@ -136,15 +136,18 @@ def first_landing_fact_rows(candidates: DataFrame, history: DataFrame, small: bo
     Rows equal to a stored row are dropped; of the rest, a row without NULLs
     is kept on the earliest load day that yields it (all copies of that day),
     and a row holding a NULL is always kept.
+
+    The earliest day is a grouped minimum (combined map-side, so a much
+    repeated row is no hot group) joined back on the five columns; a row
+    holding a NULL finds no partner in that join and is kept as it is.
     """
     fresh = new_fact_rows(candidates, history, small, id_bounds)
     complete = F.lit(True)
     for c in FACT_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    whole = fresh.where(complete)
-    earliest = whole.groupBy(*FACT_COLUMNS).agg(F.min("load_date").alias("load_date"))
-    kept = whole.join(earliest, [*FACT_COLUMNS, "load_date"], "left_semi")
-    return kept.unionByName(fresh.where(~complete))
+    earliest = fresh.where(complete).groupBy(*FACT_COLUMNS).agg(F.min("load_date").alias("_earliest"))
+    return (fresh.join(earliest, list(FACT_COLUMNS), "left")
+            .where(~complete | (F.col("load_date") == F.col("_earliest"))).drop("_earliest"))
 
 
 def backfill_one_pass(spark: SparkSession, source: Source, warehouse: Warehouse, first: dt.date, last: dt.date,
