@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillstar.operators.graph import connected_components
@@ -45,6 +46,12 @@ def test_connected_components(spark):
     assert all(got[i] == 10 for i in range(10, 31))
 
 
+def test_connected_components_refuse_unsettled_labels(spark):
+    links = [(i, f"chain{i}") for i in range(10, 31)] + [(i + 1, f"chain{i}") for i in range(10, 30)]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        connected_components(spark.createDataFrame(links, "n bigint, e string"), "n", "e", max_rounds=1).collect()
+
+
 def _baskets():
     rnd = random.Random(11)
     rows = []

@@ -22,7 +22,9 @@ from tillstar.session import shared_root
 def connected_components(links: DataFrame, node: str, attribute: str, max_rounds: int = 100) -> DataFrame:
     """Label every node of ``links(node, attribute)`` with the smallest node of its component.
 
-    Returns ``node`` and ``group_id``.
+    Returns ``node`` and ``group_id``.  Raises ``RuntimeError`` when labels
+    still change after ``max_rounds`` rounds, rather than return groups that
+    are not final.
     """
     spark = links.sparkSession
     shared_root(spark)
@@ -41,4 +43,6 @@ def connected_components(links: DataFrame, node: str, attribute: str, max_rounds
         labels = new_labels
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("group_id"))
