@@ -81,3 +81,14 @@ def test_drifted_extract_stops_the_load(spark, small):
      .withColumn("note", F.lit("x")).write.parquet(f"{folder}/transactions.parquet"))
     with pytest.raises(SchemaDriftError, match="transaction_date type"):
         daily_load(spark, ParquetSource(spark, folder), Warehouse.fresh(spark), D)
+
+
+def test_staging_observes_the_receipt_id_bounds(spark, small):
+    wh = Warehouse.fresh(spark)
+    stats = {s.table_name: s for s in ingest_manifest(spark, ParquetSource(spark, small), wh, D)}
+    lo, hi = duck(small).execute(
+        f"SELECT min(transaction_id), max(transaction_id) FROM transactions WHERE transaction_date = DATE '{D}'"
+    ).fetchone()
+    assert stats["stg_transactions"].bounds == (lo, hi)
+    assert stats["stg_customers"].bounds is None
+    assert wh.staged_bounds["transactions"] == (lo, hi)

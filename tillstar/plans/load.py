@@ -81,12 +81,15 @@ def ingest_manifest(spark: SparkSession, source: Source, warehouse: Warehouse, r
             if csv_folder and entry.date_column:
                 path = write_csv_extract(df, f"{csv_folder}/{entry.name}")
                 df = read_csv_extract(spark, path, df.schema)
-            return stage_table(spark, warehouse.database, entry.name, df, run_date if entry.date_column else None)
+            bounds = "transaction_id" if "transaction_id" in df.columns else None
+            return stage_table(spark, warehouse.database, entry.name, df, run_date if entry.date_column else None,
+                               bounds_column=bounds)
         return run
 
     stats = run_concurrently([stage(e) for e in entries])
     for entry, st in zip(entries, stats):
         warehouse.staged_bytes[entry.name] = st.size_bytes
+        warehouse.staged_bounds[entry.name] = st.bounds
         warehouse.staged_tokens[entry.name] = uuid.uuid4().hex
     return stats
 
@@ -103,16 +106,21 @@ def dimension_sources(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def load_fact_sales(spark: SparkSession, warehouse: Warehouse, transactions: DataFrame, items: DataFrame,
-                    run_date: dt.date, small: bool | None = None, replace_day: bool = False) -> None:
+                    run_date: dt.date, small: bool | None = None, replace_day: bool = False,
+                    id_bounds: tuple[int, int] | None = None) -> None:
     """Append the batch's sales lines that equal no fact row in all five columns.
 
     ``transactions`` is the batch (a day's slice), ``items`` all line items.
     With ``replace_day`` the run date's fact folder is rebuilt instead, with
     the guard comparing against the other days only (used when an
-    interrupted run already appended part of the day).
+    interrupted run already appended part of the day).  ``id_bounds`` (the
+    batch's smallest and largest receipt id, observed while staging) saves
+    the pass that would find them.
     """
-    lo, hi = transactions.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    bounds = None if lo is None else (lo, hi)
+    bounds = id_bounds
+    if bounds is None:
+        lo, hi = transactions.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        bounds = None if lo is None else (lo, hi)
     candidates = fact_candidates(transactions, items, small, bounds)
     if replace_day:
         history = spark.table(f"{warehouse.database}.fact_sales").where(f"load_date <> DATE'{run_date}'")
@@ -210,7 +218,8 @@ def refresh_star_schema(spark: SparkSession, warehouse: Warehouse, run_date: dt.
 
     def fact():
         load_fact_sales(spark, warehouse, warehouse.staged("transactions"), warehouse.staged("transaction_items"),
-                        run_date, staged_small.get("transactions"), replace_day=replace)
+                        run_date, staged_small.get("transactions"), replace_day=replace,
+                        id_bounds=warehouse.staged_bounds.get("transactions"))
         return None
 
     tokens = {d.name: warehouse.staged_tokens.get(d.source) for d in DIMENSIONS}

@@ -173,8 +173,11 @@ def backfill_one_pass(spark: SparkSession, source: Source, warehouse: Warehouse,
     sliced = [e for e in manifest if e.date_column]
 
     def stage(entry: ManifestEntry):
-        return lambda: stage_table(spark, warehouse.database, f"{entry.name}_range",
-                                   slice_range(spark, source.read(entry.name), entry, days))
+        def run():
+            df = slice_range(spark, source.read(entry.name), entry, days)
+            bounds = "transaction_id" if "transaction_id" in df.columns else None
+            return stage_table(spark, warehouse.database, f"{entry.name}_range", df, bounds_column=bounds)
+        return run
 
     stats = dict(zip([e.name for e in sliced], run_concurrently([stage(e) for e in sliced])))
     staged = {name: warehouse.staged(f"{name}_range") for name in stats}
@@ -210,8 +213,10 @@ def backfill_one_pass(spark: SparkSession, source: Source, warehouse: Warehouse,
 
     # facts: each receipt's lines on its own day, the earliest landing of each row
     txns = staged["transactions"].where(F.col(DAY) <= F.lit(end))
-    lo, hi = txns.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    if lo is not None:
+    # the range's receipt-id bounds, observed while staging (a superset when the range was cut short)
+    bounds = stats["transactions"].bounds
+    if bounds is not None:
+        lo, hi = bounds
         small = is_small(stats["transactions"].size_bytes)
         candidates = sales_lines(txns, whole["transaction_items"], extra=(DAY,), small=small,
                                  id_bounds=(lo, hi)).withColumnRenamed("price", "total_price").select(

@@ -62,6 +62,8 @@ class Warehouse:
         self._log: set[tuple[dt.date, str]] | None = None
         #: Bytes of each staged table, observed while staging in this process.
         self.staged_bytes: dict[str, int] = {}
+        #: Smallest and largest receipt id of each staged table holding receipt ids, observed while staging.
+        self.staged_bounds: dict[str, tuple | None] = {}
         #: A token per staging write, and the token each dimension was last merged from.
         self.staged_tokens: dict[str, str] = {}
         self.merged_from: dict[str, str] = {}

@@ -23,10 +23,12 @@ class LoadStatistics:
     row_count: int
     column_count: int
     size_bytes: int = 0
+    #: Smallest and largest value of the observed bounds column (None when not asked or no rows).
+    bounds: tuple | None = None
 
 
 def stage_table(spark: SparkSession, database: str, name: str, df: DataFrame,
-                run_date=None, folder: str | None = None) -> LoadStatistics:
+                run_date=None, folder: str | None = None, bounds_column: str | None = None) -> LoadStatistics:
     """Create ``<database>.stg_<name>`` if missing and replace its content with ``df``.
 
     The rows are written to a new folder (below ``folder``, by default the
@@ -35,11 +37,16 @@ def stage_table(spark: SparkSession, database: str, name: str, df: DataFrame,
     count is observed while the rows are written, so no second pass over the
     data is needed.  An empty ``df`` leaves an empty, typed table.
     ``run_date`` is stored as the table property ``tillstar.run_date`` so a
-    later refresh can tell whether staging holds its day.
+    later refresh can tell whether staging holds its day.  With
+    ``bounds_column`` the smallest and largest value of that column are
+    observed in the same pass.
     """
     table = f"stg_{name}"
     obs = Observation(f"stage_{name}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
+    metrics = [F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes")]
+    if bounds_column:
+        metrics += [F.min(bounds_column).alias("lo"), F.max(bounds_column).alias("hi")]
+    observed = df.observe(obs, *metrics)
     if folder is None:
         folder = spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'").first()["info_value"]
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -53,7 +60,8 @@ def stage_table(spark: SparkSession, database: str, name: str, df: DataFrame,
         spark.sql(f"ALTER TABLE `{database}`.`{table}` SET TBLPROPERTIES ('tillstar.run_date' = '{run_date}')")
     metrics = obs.get
     rows = int(metrics.get("rows", 0) or 0)
-    stats = LoadStatistics(table, rows, len(df.columns), int(metrics.get("bytes", 0) or 0))
+    bounds = (metrics["lo"], metrics["hi"]) if bounds_column and metrics.get("lo") is not None else None
+    stats = LoadStatistics(table, rows, len(df.columns), int(metrics.get("bytes", 0) or 0), bounds)
     log.info("staged %s: %d rows, %d columns", table, stats.row_count, stats.column_count)
     return stats
 
