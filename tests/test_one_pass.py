@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.conftest import same_rows
-from tillstar.plans.load import backfill_range
+from tillstar.plans.load import backfill_range, daily_load
 from tillstar.plans.one_pass import backfill_one_pass
 from tillstar.plans.warehouse import Warehouse
 from tillstar.schemas import SOURCES, WAREHOUSE_TABLES
@@ -110,3 +110,16 @@ def test_loaded_days_are_logged_and_a_rerun_resumes(spark, small):
     again = backfill_one_pass(spark, src, wh, first, last)
     assert again.skipped == done.loaded and not again.loaded
     assert {r.table_name: r.row_count for r in wh.row_counts().collect()} == before
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_equals_daily_replay_after_earlier_loads(spark, tmp_path, case):
+    customers, products, transactions, _ = CASES[case]
+    folder = str(tmp_path / case)
+    _write_sources(spark, folder, customers, products, transactions)
+    src = ParquetSource(spark, folder)
+    daily, once = Warehouse.fresh(spark), Warehouse.fresh(spark)
+    for wh in (daily, once):
+        daily_load(spark, src, wh, D(2025, 9, 1))
+    # keys stored before the backfill: updated by single rows, refused when they arrive twice
+    _both(spark, folder, D(2025, 9, 2), D(2025, 9, 4), daily, once)

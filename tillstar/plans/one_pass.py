@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import days_between, format_run_date, parse_month_first_date
 from tillstar.operators.incremental import FACT_COLUMNS, new_fact_rows, sales_lines
 from tillstar.operators.upsert import AmbiguousMergeError
-from tillstar.plans.load import BackfillResult, backfill_range, upsert_dimensions
+from tillstar.plans.load import BackfillResult, backfill_range, plan_blocks, upsert_dimensions
 from tillstar.plans.warehouse import Warehouse
 from tillstar.schemas import DEFAULT_MANIFEST, DIMENSIONS, Dimension, ManifestEntry
 from tillstar.session import ensure_utc, is_small, run_concurrently
@@ -183,17 +183,23 @@ def backfill_one_pass(spark: SparkSession, source: Source, warehouse: Warehouse,
     staged = {name: warehouse.staged(f"{name}_range") for name in stats}
     whole = {e.name: source.read(e.name) for e in manifest if not e.date_column}
 
-    # the first refused day over the four dimensions
+    # the first refused day over the four dimensions; stored rows are read from the touched key blocks only
     sources, checks = {}, []
     for dim in DIMENSIONS:
         if dim.source not in entries:
             continue
-        target = warehouse.table(dim.name)
         if dim.source in staged:
             sources[dim.name] = conform_with_day(dim, staged[dim.source])
-            checks.append(refused_day_sliced(sources[dim.name], target, dim.key))
         else:
             sources[dim.name] = conform_with_day(dim, whole[dim.source].withColumn(DAY, F.lit(None).cast("date")))
+    blocks = plan_blocks(warehouse, sources)
+    for dim in DIMENSIONS:
+        if dim.name not in sources:
+            continue
+        target = warehouse.dimension_blocks(dim.name, blocks[dim.name])
+        if dim.source in staged:
+            checks.append(refused_day_sliced(sources[dim.name], target, dim.key))
+        else:
             checks.append(refused_day_whole(sources[dim.name], target, dim.key, first, last))
     refused = None
     if checks:
