@@ -25,9 +25,11 @@ aggregates and joins:
   NULL key match nothing and are inserted once per day that brings them.
 
 No key is assumed unique and nothing is sampled: the result is the one daily
-runs give, on any data.  Every step shuffles on a key or the five fact
-columns with map-side partial aggregation, so a hot key or a much repeated
-row is combined before the shuffle; no group is collected into one task.
+runs give, on any data.  Grouped steps (per key, per key and day, per fact
+row) are combined map-side before they shuffle, so a hot key or a much
+repeated row is reduced first; the joins back to those groups meet at most
+one row per key, so a hot key on the other side only streams, and adaptive
+execution splits its partition.  No group is collected into one task.
 """
 
 from __future__ import annotations
