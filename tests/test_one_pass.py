@@ -78,6 +78,10 @@ CASES = {
     "stored_customer_arrives_twice": (
         BASE_CUSTOMERS + [(1, "Ann", "x@example.com", "Oslo", "09/03/2025")], BASE_PRODUCTS, BASE_TRANSACTIONS,
         D(2025, 9, 3)),
+    "refused_before_a_key_in_another_block": (
+        BASE_CUSTOMERS + [(1, "Ann", "x@example.com", "Oslo", "09/03/2025"),
+                          (5_000_000, "Eve", "eve@example.com", "Bern", "09/04/2025")],
+        BASE_PRODUCTS, BASE_TRANSACTIONS, D(2025, 9, 3)),
     "repeated_product_key": (BASE_CUSTOMERS, BASE_PRODUCTS + [(11, "ink", "office", 3.5)], BASE_TRANSACTIONS,
                              D(2025, 9, 2)),
     "receipt_twice_then_once": (

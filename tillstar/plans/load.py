@@ -175,13 +175,15 @@ def write_dimension_versions(warehouse: Warehouse, sources: dict[str, DataFrame]
 
 def upsert_dimensions(warehouse: Warehouse, sources: dict[str, DataFrame],
                       small: dict[str, bool | None] | None = None, check: bool = True,
-                      unchanged: set[str] = frozenset()) -> None:
+                      unchanged: set[str] = frozenset(), blocks: dict[str, list[int]] | None = None) -> None:
     """Upsert each named dimension from its source and publish the new versions together.
 
     All merges are checked for ambiguity in one job before anything is written.
+    ``blocks`` passes the key blocks already found for these very sources.
     """
     small = small or {}
-    blocks = plan_blocks(warehouse, sources)
+    if blocks is None:
+        blocks = plan_blocks(warehouse, sources)
     if check:
         check_dimension_merges(warehouse, sources, blocks, small)
     written = run_concurrently(write_dimension_versions(warehouse, sources, blocks, small, unchanged))

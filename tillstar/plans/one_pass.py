@@ -245,7 +245,10 @@ def backfill_one_pass(spark: SparkSession, source: Source, warehouse: Warehouse,
             merges[dim.name] = equivalent_sliced_source(src, dim.key, columns)
         else:
             merges[dim.name] = equivalent_whole_source(sources[dim.name].select(*columns), dim.key, len(loaded))
-    upsert_dimensions(warehouse, merges, {n: None for n in merges})
+    # with no refused day the merge sources hold exactly the keys the check saw, so its blocks are the
+    # touched ones; a range cut short touches fewer, which are found again (no empty block is published)
+    upsert_dimensions(warehouse, merges, {n: None for n in merges},
+                      blocks={n: blocks[n] for n in merges} if refused is None else None)
     warehouse.record_days(loaded, "done")
     result.loaded = loaded
     return result
