@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.graph import connected_components
 from tillstar.operators.ordered import global_row_number, ntile_from_rank, prefix_max_before
-from tillstar.plans.baskets import association_rules, frequent_itemsets, product_pair_counts, sample_receipts
+from tillstar.plans.baskets import (
+    association_rules,
+    frequent_itemsets,
+    product_pair_counts,
+    receipt_pairs,
+    sample_receipts,
+)
 
 
 def test_global_row_number_and_ntile(spark):
@@ -92,7 +98,16 @@ def test_frequent_itemsets_and_rules_brute_force(spark):
                 assert ((a, c) in rules) == (conf >= 0.3)
 
 
-def test_pair_counts_brute_force(spark):
+def test_receipt_pairs_of_a_large_receipt_in_chunks(spark):
+    rows = [(1, p) for p in range(100, 150)] + [(2, 7), (2, 8), (3, 9)]
+    got = sorted(tuple(r) for r in receipt_pairs(spark.createDataFrame(rows, "transaction_id bigint, product_id bigint"), 4)
+                 .select("transaction_id", "product_a", "product_b").collect())
+    want = sorted([(1, a, b) for a, b in itertools.combinations(range(100, 150), 2)] + [(2, 7, 8)])
+    assert got == want
+
+
+@pytest.mark.parametrize("chunk", [256, 3, 2])
+def test_pair_counts_brute_force(spark, chunk):
     rows = _baskets()
     items = spark.createDataFrame(rows, "transaction_id bigint, product_id bigint, quantity bigint, price double")
     sets = {}
@@ -103,7 +118,7 @@ def test_pair_counts_brute_force(spark):
     for s in sets.values():
         for c in itertools.combinations(sorted(s), 2):
             pairs[c] = pairs.get(c, 0) + 1
-    got = {(r.product_a, r.product_b): r.receipts for r in product_pair_counts(items, 30).collect()}
+    got = {(r.product_a, r.product_b): r.receipts for r in product_pair_counts(items, 30, chunk).collect()}
     assert got == {c: n for c, n in pairs.items() if n >= 30}
 
 

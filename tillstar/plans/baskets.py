@@ -73,20 +73,54 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.2) -> DataF
     ).where(F.col("confidence") >= min_confidence)
 
 
-def product_pair_counts(items: DataFrame, min_receipts: int = 20) -> DataFrame:
+def receipt_pairs(receipt_products: DataFrame, chunk: int = 256, line_counts: DataFrame | None = None) -> DataFrame:
+    """Every unordered pair of distinct products of a receipt, once: transaction_id, product_a < product_b.
+
+    ``receipt_products`` holds distinct (transaction_id, product_id) rows.  A
+    receipt of ``k`` products is cut into ``ceil(k / chunk)`` chunks by a hash
+    of the product id, and each pair of chunks is its own join group, so a
+    receipt with very many products spreads its pairs over many tasks instead
+    of producing them all in the one task that holds it.  A receipt of at most
+    ``chunk`` products is one chunk and one group, as in a plain self-join.
+    ``line_counts`` (transaction_id, ``_k``) may give any upper bound of each
+    receipt's product count, such as its raw line count: the chunks only have
+    to be the same for all rows of a receipt.
+    """
+    if line_counts is None:
+        line_counts = receipt_products.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_k"))
+    # only receipts over ``chunk`` products get several chunks; they are at most lines / chunk receipts,
+    # and their list is broadcast when measured small, so other rows are not shuffled to learn their size
+    large = (line_counts.where(F.col("_k") > chunk)
+             .select("transaction_id", F.ceil(F.col("_k") / F.lit(chunk)).cast("int").alias("_m")))
+    tagged = receipt_products.join(maybe_broadcast(large), "transaction_id", "left").withColumn(
+        "_m", F.coalesce(F.col("_m"), F.lit(1))).withColumn(
+        "_c", F.pmod(F.xxhash64("product_id"), F.col("_m")).cast("int"))
+    # chunk c meets every chunk d >= c: its rows go left to groups (c, d) and right to groups (d', c), d' <= c
+    left = tagged.select("transaction_id", F.col("product_id").alias("_x"), F.col("_c").alias("_ca"),
+                         F.explode(F.sequence(F.col("_c"), F.col("_m") - 1)).alias("_cb"))
+    right = tagged.select("transaction_id", F.col("product_id").alias("_y"), F.col("_c").alias("_cb"),
+                          F.explode(F.sequence(F.lit(0), F.col("_c"))).alias("_ca"))
+    met = left.join(right, ["transaction_id", "_ca", "_cb"])
+    # within one chunk both orders meet, keep one; across chunks each pair meets once, in either order
+    return met.where((F.col("_ca") < F.col("_cb")) | (F.col("_x") < F.col("_y"))).select(
+        "transaction_id", F.least("_x", "_y").alias("product_a"), F.greatest("_x", "_y").alias("product_b"))
+
+
+def product_pair_counts(items: DataFrame, min_receipts: int = 20, chunk: int = 256) -> DataFrame:
     """Pairs of products in at least ``min_receipts`` receipts, with lift.
 
     Only products themselves in ``min_receipts`` receipts can form such a
-    pair, so the self-join is restricted to them first.
+    pair, so the pairing is restricted to them first; receipts with more than
+    ``chunk`` such products are paired in chunks (see :func:`receipt_pairs`).
     """
     ri = receipt_items(items)
     total = items.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct().count()
     per_product = ri.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = per_product.where(F.col("n") >= min_receipts)
     kept = ri.join(maybe_broadcast(frequent.select("product_id")), "product_id", "left_semi")
-    a = kept.select("transaction_id", F.col("product_id").alias("product_a"))
-    b = kept.select("transaction_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "transaction_id").where(F.col("product_a") < F.col("product_b"))
+    lines = items.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("_k"))
+    pairs = receipt_pairs(kept, chunk, lines)
     counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("receipts")).where(
         F.col("receipts") >= min_receipts)
     na = frequent.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
