@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import find_on_executors
 from tillstar.llm.bpe import encode_documents
 from tillstar.llm.packing import pack_documents
+from tillstar.llm.simhash import near_duplicate_groups
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +32,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text they decode to."""
     found = encode_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document over 3-word shingles, and its group of documents within 3 bits."""
+    found = near_duplicate_groups(_table(spark, folder, "documents"), shingle=3, max_bits=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
