@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tillstar.llm import find_on_executors
 from tillstar.llm.bpe import encode_documents
 from tillstar.llm.packing import pack_documents
+from tillstar.llm.passages import repeated_passages
 from tillstar.llm.simhash import near_duplicate_groups
+from tillstar.llm.tables import stored
+from tillstar.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+
+#: Documents with this toxicity score or a higher one count as toxic.
+TOXIC = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,19 +24,19 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens; a row for each piece with a checksum of its ids."""
-    pieces = pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    pieces = pack_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text they decode to."""
-    found = encode_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    found = encode_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
@@ -38,3 +44,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document over 3-word shingles, and its group of documents within 3 bits."""
     found = near_duplicate_groups(_table(spark, folder, "documents"), shingle=3, max_bits=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 20 words or more of all documents that an earlier document has too, with their offsets."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
+def toxicity_model(spark: SparkSession, folder: str, max_rows: int = 20_000) -> ToxicityModel:
+    """Learnt from labelled documents whose id's CRC-32 leaves no remainder of 2 by 4: at most ``max_rows``, chosen by hash."""
+    labels = _table(spark, folder, "labels").where("doc_id is not null and toxic in (0, 1) and crc32(cast(doc_id as string)) % 4 <> 2")
+    chosen = labels.groupBy("doc_id").agg(F.max("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return learn_toxicity(stored(docs.join(F.broadcast(chosen), "doc_id").select("label", "text"), "labelled-texts"), "label")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, and whether it reaches 0.3."""
+    found = score_toxicity(_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return found.select("doc_id", F.coalesce(F.expr("crc32(cast(doc_id as string)) % 4 = 2"), F.lit(False)).alias("held_out"), "score",
+                        F.when(F.col("score") >= TOXIC, 1).otherwise(0).alias("predicted"))
