@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import find_on_executors
 from tillstar.llm.bpe import encode_documents
+from tillstar.llm.language_model import score_texts
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.passages import repeated_passages
+from tillstar.llm.sampling import add_fingerprints, likeness, with_followers
 from tillstar.llm.simhash import near_duplicate_groups
 from tillstar.llm.tables import stored
 from tillstar.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
@@ -64,3 +66,24 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = score_toxicity(_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return found.select("doc_id", F.coalesce(F.expr("crc32(cast(doc_id as string)) % 4 = 2"), F.lit(False)).alias("held_out"), "score",
                         F.when(F.col("score") >= TOXIC, 1).otherwise(0).alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, whose last quarter comes from the next document, and their likeness."""
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows, order, guest = with_followers(docs)
+    quarter = F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - quarter), F.substring(F.coalesce("following", F.lit("")), F.lit(1), quarter))
+    texts = rows.withColumn("following", F.lead("text").over(order)).withColumn("edited", edited).drop("following")
+    told = texts.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited_sha256", F.sha2("edited", 256))
+    prints = add_fingerprints(told, {"text": "fingerprint", "edited": "edited_fingerprint"})
+    return prints.withColumn("following", F.lead("fingerprint").over(order)).where(~F.col(guest)).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"), likeness(F.col("fingerprint"), F.col("following")).alias("near_next"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document by a model of those whose id's CRC-32 leaves no remainder of 1 by 5."""
+    held_out = "coalesce(crc32(cast(doc_id as string)) % 5 = 1, false)"
+    return score_texts(_table(spark, folder, "documents"), f"not {held_out}").select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
