@@ -14,7 +14,7 @@ from tillstar.llm.tables import column, fresh, stored
 from tillstar.llm.text import TO_LOWER, RollingHash, slices, word_spans
 
 #: Words fall into classes by their last bytes; class 0 is the end of a text.
-CLASSES, ENDING = 512, 3
+CLASSES, ENDING = 512, 2
 #: The end's number among word digests.
 END = 0
 #: Digests and counts of at most so many frequent words are sent to every task; the others are joined.

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tillstar.llm import find_on_executors
 from tillstar.llm.bpe import encode_documents
 from tillstar.llm.language_model import score_texts
+from tillstar.llm.licences import licence_notices
+from tillstar.llm.neighbours import nearest_neighbours
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.passages import repeated_passages
 from tillstar.llm.sampling import add_fingerprints, likeness, with_followers
 from tillstar.llm.simhash import near_duplicate_groups
 from tillstar.llm.tables import stored
 from tillstar.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+from tillstar.llm.urls import Rule, judge_urls
 
 #: Documents with this toxicity score or a higher one count as toxic.
 TOXIC = 0.3
@@ -87,3 +90,20 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = "coalesce(crc32(cast(doc_id as string)) % 5 = 1, false)"
     return score_texts(_table(spark, folder, "documents"), f"not {held_out}").select(
         "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the URL of every page: by the longest of five rules, else by character models of what they decide."""
+    rules = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"), Rule("block", "net", "/es/"),
+             Rule("block", "net", "/fr/")]
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents: the line, the licence, and how alike the notice is."""
+    return licence_notices(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for every embedding whose id is divisible by 100."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), "vec_id % 100 = 0", k=10)
