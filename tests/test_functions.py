@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import format_run_date, parse_month_first_date
+from tillstar.operators.incremental import slice_by_text_date
 from tillstar.functions.messages import decode_messages, inspect_payload
 from tillstar.functions.text import normalise_email, normalise_label
 
@@ -25,9 +26,17 @@ def test_parse_month_first_date(spark):
     assert got == [d for _, d in cases]
 
 
-def test_format_run_date():
-    assert format_run_date(dt.date(2025, 9, 1), "MM/dd/yyyy") == "09/01/2025"
-    assert format_run_date(dt.date(2025, 10, 15), "yyyy-MM-dd") == "2025-10-15"
+def test_format_run_date(spark):
+    patterns = {"MM/dd/yyyy": "09/01/2025", "yyyy-MM-dd": "2025-09-01", "M/d/yyyy": "9/1/2025", "d MMM yy": "1 Sep 25"}
+    got = spark.range(1).select(*(format_run_date(dt.date(2025, 9, 1), p) for p in patterns)).first()
+    assert list(got) == list(patterns.values())
+
+
+def test_text_slice_with_single_digits_reaches_the_scan(spark, tmp_path):
+    spark.createDataFrame([(1, "9/1/2025"), (2, "09/01/2025"), (3, None)], "id int, day string").write.parquet(f"{tmp_path}/t")
+    df = slice_by_text_date(spark.read.parquet(f"{tmp_path}/t"), "day", dt.date(2025, 9, 1), "M/d/yyyy")
+    assert [r.id for r in df.collect()] == [1]
+    assert "EqualTo(day,9/1/2025)" in df._jdf.queryExecution().toString()
 
 
 def test_normalise_label_and_email(spark):
@@ -113,3 +122,12 @@ def test_decode_whole_table_against_python(spark, data_root, folder):
     got = decode_messages(df).where("accepted").count()
     assert got == expected
     assert decode_messages(df).where(~F.col("accepted")).count() == len(raw) - expected
+
+
+def test_any_valid_json_is_accepted(spark):
+    # Payloads made up for the test: texts and numbers that common parsers refuse.
+    payloads = ['{"timestamp": "\\ud800"}', "7" * 5000, "[" * 20000 + "]" * 20000, '{"price": 2.5, "note": ' + "[" * 9000 + '"]"' + "]" * 9000 + "}",
+                "[" * 20000 + "]" * 19999, '{"a": ' + "[" * 9000 + "x" + "]" * 9000 + "}"]
+    df = spark.createDataFrame([(i, bytearray(p.encode())) for i, p in enumerate(payloads)], "i int, payload binary")
+    got = {r.i: (r.accepted, r.price) for r in decode_messages(df).select("i", "accepted", "price").collect()}
+    assert got == {0: (True, None), 1: (True, None), 2: (True, None), 3: (True, 2.5), 4: (False, None), 5: (False, None)}

@@ -144,3 +144,10 @@ def test_running_sum(spark):
     for k, v in rows:
         acc += v
         assert abs(got[k] - acc) < 1e-9
+
+
+def test_global_row_number_is_exact_on_many_partitions(spark):
+    df = spark.range(400_000).select("id", (F.xxhash64("id") % 1000).alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("extra"))
+    ranked = global_row_number(df, [F.col("v"), F.col("id")], partitions=16)
+    low, high, n = ranked.agg(F.min("_rn"), F.max("_rn"), F.count_distinct("_rn")).first()
+    assert (low, high, n) == (1, 400_000, 400_000)

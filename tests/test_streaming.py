@@ -10,7 +10,7 @@ from tillstar.functions.messages import decode_messages
 from tillstar.schemas import TRANSACTION_MESSAGES
 from tillstar.session import run_folder
 from tillstar.sources.tables import read_table
-from tillstar.streaming.consumer import ConsumerPaths, latest_rows, message_stream, run_to_end, start_minute_counts
+from tillstar.streaming.consumer import ConsumerPaths, summed_totals, message_stream, run_to_end, start_minute_counts
 from tillstar.streaming.publish import messages_from_lines, parse_payload
 from tillstar.streaming.reports import minute_counts_with_zeros, report_lines, transactions_per_minute
 
@@ -48,7 +48,7 @@ def test_stream_equals_batch_and_survives_restart(spark, small):
     run_to_end(start_minute_counts(message_stream(spark, landing), paths, available_now=True))
     messages.where(~cut).write.mode("append").parquet(landing)
     run_to_end(start_minute_counts(message_stream(spark, landing), paths, available_now=True))
-    streamed = {(r.window_start, r.transaction_count) for r in latest_rows(spark, paths.counts, ["window_start"]).collect()}
+    streamed = {(r.window_start, r.transaction_count) for r in summed_totals(spark, paths.counts, ["window_start", "window_end"]).collect()}
     assert streamed == batch
     report = spark.read.parquet(paths.report).collect()
     assert len({r.window_end for r in report}) == len(report) >= len(batch) - 1
@@ -86,3 +86,34 @@ def test_events_sink_equals_batch(spark, small):
     streamed = sorted((tuple(r) for r in spark.read.parquet(paths.events).collect()), key=str)
     batch = sorted((tuple(r) for r in typed_events(read_table(spark, small, "transaction_messages")).collect()), key=str)
     assert streamed == batch
+
+
+def test_late_files_and_replayed_batches_count_once(spark):
+    # Deliveries made up for the test: one file per minute, read one per trigger and not in order of arrival.
+    from tillstar.streaming.consumer import minute_counts, start_totals
+
+    root = run_folder(spark, "late-files")
+    body = bytearray(b'{"transaction_id": 1}')
+    paths = ConsumerPaths(f"{root}/consumer")
+
+    def consume():
+        stream = message_stream(spark, f"{root}/landing", max_files_per_trigger=1)
+        run_to_end([start_totals(stream, minute_counts, paths.counts, paths.checkpoint("counts"), True)])
+        return sorted((r.window_start.minute, r.transaction_count) for r in summed_totals(
+            spark, paths.counts, ["window_start", "window_end"]).collect())
+
+    for minutes in ((10, 20, 0), (1, 10)):
+        for m in minutes:
+            rows = [(str(i), _at(0, m, i), _at(0, m, i), body) for i in range(2)]
+            spark.createDataFrame(rows, TRANSACTION_MESSAGES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        got = consume()  # the second time a restart
+    assert got == [(0, 2), (1, 2), (10, 4), (20, 2)]
+    spark.read.parquet(f"{paths.counts}/batch_id=0").write.mode("append").parquet(f"{paths.counts}/batch_id=0")
+    assert consume() == got
+
+
+def test_published_day_is_consumed_whole(spark, small):
+    from tillstar.jobs import stream_publish_consume_check
+
+    rows = stream_publish_consume_check(spark, small).collect()
+    assert rows and all(r.matches and r.published for r in rows)

@@ -22,17 +22,13 @@ def parse_month_first_date(text: Column) -> Column:
     return F.when(text.rlike(MONTH_FIRST_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-def format_run_date(run_date: dt.date, fmt: str) -> str:
-    """The run date as the source writes it, e.g. ``10/15/2025`` for ``MM/dd/yyyy``.
+def format_run_date(run_date: dt.date, fmt: str) -> Column:
+    """The run date as the source writes it, e.g. ``10/15/2025`` for ``MM/dd/yyyy``; any Spark datetime pattern.
 
-    Formatting happens on the driver so that the slice filter is a plain
-    string literal that reaches the scan (Parquet row groups, JDBC WHERE).
+    The optimizer folds it to a string literal, so a filter on it reaches the
+    scan (Parquet row groups, JDBC WHERE).
     """
-    java_to_py = (("yyyy", "%Y"), ("MM", "%m"), ("dd", "%d"))
-    out = fmt
-    for java, py in java_to_py:
-        out = out.replace(java, py)
-    return run_date.strftime(out)
+    return F.date_format(F.lit(run_date), fmt)
 
 
 def as_date(value: dt.date | str) -> dt.date:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import sys
 
 import pandas as pd
@@ -45,6 +46,7 @@ PRODUCER_LAYOUT = (
     + r', ?"quantity": ?' + _INT + r', ?"price": ?' + _PRICE + r', ?"timestamp": ?"' + _TS + r'"\}\z'
 )
 
+TIMESTAMP_SHAPE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 INSPECTION = StructType([
@@ -80,6 +82,38 @@ def _as_price(v):
     return f if math.isfinite(f) else None
 
 
+def _integer(digits: str) -> int | float:
+    """A JSON integer; those far beyond 64 bits need no exact value."""
+    return int(digits) if len(digits) < 400 else math.inf
+
+
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', re.DOTALL)
+
+
+def _parse(text: str):
+    """``json.loads`` for text nested to any depth: values nested too deep are checked, then read as 0."""
+    try:
+        return json.loads(text, parse_int=_integer)
+    except RecursionError:
+        pass
+    open_values, heights, at = [[]], [0], 0
+    for found in _STRING_OR_BRACKET.finditer(text):
+        if found[0] in ("[", "{"):
+            open_values[-1].append(text[at:found.start()])
+            open_values.append([found[0]])
+            heights.append(0)
+            at = found.end()
+        elif found[0] in ("]", "}") and len(heights) > 1:
+            value, height = "".join(open_values.pop()) + text[at:found.end()], heights.pop() + 1
+            at = found.end()
+            if height >= 200:
+                json.loads(value, parse_int=_integer)
+                value, height = "0", 0
+            open_values[-1].append(value)
+            heights[-1] = max(heights[-1], height)
+    return json.loads("".join("".join(v) for v in open_values) + text[at:], parse_int=_integer)
+
+
 def inspect_payload(raw: bytes | None) -> dict | None:
     """Accept or reject one payload and pull out the typed event fields."""
     if raw is None:
@@ -89,8 +123,8 @@ def inspect_payload(raw: bytes | None) -> dict | None:
     except UnicodeDecodeError:
         return {"accepted": False, "reason": "utf8", "is_object": False}
     try:
-        value = json.loads(text)
-    except (ValueError, RecursionError):
+        value = _parse(text)
+    except ValueError:
         return {"accepted": False, "reason": "json", "is_object": False}
     out = {"accepted": True, "reason": None, "is_object": isinstance(value, dict)}
     if out["is_object"]:
@@ -98,7 +132,7 @@ def inspect_payload(raw: bytes | None) -> dict | None:
             out[name] = _as_long(value.get(name))
         out["price"] = _as_price(value.get("price"))
         ts = value.get("timestamp")
-        out["timestamp"] = ts if type(ts) is str else None
+        out["timestamp"] = ts if type(ts) is str and re.match(TIMESTAMP_SHAPE, ts) else None
     return out
 
 

@@ -31,12 +31,12 @@ from tillstar.sources.tables import ParquetSource
 from tillstar.streaming import reports
 from tillstar.streaming.consumer import (
     ConsumerPaths,
-    latest_rows,
     message_stream,
     minute_counts,
     run_to_end,
     start_events_sink,
-    start_keyed_counts,
+    start_totals,
+    summed_totals,
     start_minute_counts,
     valid_event_totals,
 )
@@ -44,6 +44,8 @@ from tillstar.streaming.publish import messages_from_lines, parse_payload, publi
 
 RUN_DATE = dt.date(2025, 10, 15)
 BACKFILL_FIRST, BACKFILL_LAST = dt.date(2025, 9, 1), dt.date(2025, 9, 30)
+#: First and last business day of the source; other dates are typing errors.
+TRADING_PERIOD = (dt.date(2025, 9, 1), dt.date(2026, 8, 31))
 MESSAGES_FILE = "transaction_messages.parquet"
 
 
@@ -296,8 +298,9 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return models.customer_segments(*_ti(spark, folder))
 
 
-def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return models.daily_revenue_forecast(*_ti(spark, folder))
+def daily_revenue_forecast(spark: SparkSession, folder: str, period: tuple[dt.date, dt.date] = TRADING_PERIOD) -> DataFrame:
+    """Revenue forecast for the 28 days after the last business day within ``period``."""
+    return models.daily_revenue_forecast(*_ti(spark, folder), period=period)
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,14 +439,14 @@ def stream_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The consumer run over all stored deliveries: per-minute counts (rejects stored aside)."""
     stream, paths = _stream(spark, folder)
     run_to_end(start_minute_counts(stream, paths, available_now=True))
-    return latest_rows(spark, paths.counts, ["window_start"])
+    return summed_totals(spark, paths.counts, ["window_start", "window_end"])
 
 
 def stream_tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-minute counts on the stream, state released once the watermark passes a minute."""
+    """Per-minute counts on the stream, from what each micro-batch adds to each minute."""
     stream, paths = _stream(spark, folder)
-    run_to_end([start_keyed_counts(minute_counts(stream), paths.counts, paths.checkpoint("counts"), True)])
-    return latest_rows(spark, paths.counts, ["window_start"])
+    run_to_end([start_totals(stream, minute_counts, paths.counts, paths.checkpoint("counts"), True)])
+    return summed_totals(spark, paths.counts, ["window_start", "window_end"])
 
 
 def stream_decoded_events_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,19 +459,23 @@ def stream_decoded_events_sink(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sales_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events, units and amount per arrival minute, on the stream."""
     stream, paths = _stream(spark, folder)
-    totals = valid_event_totals(stream, [F.window("arrival_ts", "1 minute").alias("w")]).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_count", "units", "amount")
-    run_to_end([start_keyed_counts(totals, paths.counts, paths.checkpoint("sales"), True)])
-    return latest_rows(spark, paths.counts, ["window_start"])
+    def totals(batch: DataFrame) -> DataFrame:
+        return valid_event_totals(batch, [F.window("arrival_ts", "1 minute").alias("w")]).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_count", "units", "amount")
+
+    run_to_end([start_totals(stream, totals, paths.counts, paths.checkpoint("sales"), True)])
+    return summed_totals(spark, paths.counts, ["window_start", "window_end"])
 
 
 def stream_product_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events and units per product and arrival hour, on the stream."""
     stream, paths = _stream(spark, folder)
-    totals = valid_event_totals(stream, [F.window("arrival_ts", "1 hour").alias("w"), "product_id"]).select(
-        F.col("w.start").alias("hour_start"), "product_id", "event_count", "units")
-    run_to_end([start_keyed_counts(totals, paths.counts, paths.checkpoint("products"), True)])
-    return latest_rows(spark, paths.counts, ["hour_start", "product_id"])
+    def totals(batch: DataFrame) -> DataFrame:
+        return valid_event_totals(batch, [F.window("arrival_ts", "1 hour").alias("w"), "product_id"]).select(
+            F.col("w.start").alias("hour_start"), "product_id", "event_count", "units")
+
+    run_to_end([start_totals(stream, totals, paths.counts, paths.checkpoint("products"), True)])
+    return summed_totals(spark, paths.counts, ["hour_start", "product_id"])
 
 
 def stream_publish_consume_check(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -479,10 +486,11 @@ def stream_publish_consume_check(spark: SparkSession, folder: str, run_date: dt.
     publish_to_folder(published.select("message_id", "publish_time", "arrival_ts", "payload"), f"{root}/topic")
     stream = message_stream(spark, f"{root}/topic")
     paths = ConsumerPaths(f"{root}/consumer")
-    totals = valid_event_totals(stream, [F.window("event_ts", "1 minute").alias("w")]).select(
-        F.col("w.start").alias("window_start"), "event_count")
-    run_to_end([start_keyed_counts(totals, paths.counts, paths.checkpoint("check"), True)])
-    consumed = latest_rows(spark, paths.counts, ["window_start"])
+    def totals(batch: DataFrame) -> DataFrame:  # anonymous sales are messages too, though not complete events
+        return minute_counts(batch, "event_ts").select("window_start", F.col("transaction_count").alias("event_count"))
+
+    run_to_end([start_totals(stream, totals, paths.counts, paths.checkpoint("check"), True)])
+    consumed = summed_totals(spark, paths.counts, ["window_start"])
     sent = lines.groupBy(F.to_timestamp(F.lit(run_date)).alias("window_start")).agg(
         F.count(F.lit(1)).alias("published"))
     return sent.join(consumed, "window_start", "full").select(

@@ -21,7 +21,7 @@ def slice_by_date(df: DataFrame, column: str, run_date: dt.date) -> DataFrame:
 
 def slice_by_text_date(df: DataFrame, column: str, run_date: dt.date, fmt: str = "MM/dd/yyyy") -> DataFrame:
     """Rows whose text ``column`` equals the run date written with ``fmt``, character for character."""
-    return df.where(F.col(column) == F.lit(format_run_date(run_date, fmt)))
+    return df.where(F.col(column) == format_run_date(run_date, fmt))
 
 
 def slice_by_date_range(df: DataFrame, column: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -81,7 +81,7 @@ def fact_candidates(transactions: DataFrame, items: DataFrame, small: bool | Non
 
 
 def new_fact_rows(candidates: DataFrame, fact: DataFrame, small: bool | None = None,
-                  id_bounds: tuple[int, int] | None = None) -> DataFrame:
+                  id_bounds: tuple[int, int] | None = None, batch_ids: DataFrame | None = None) -> DataFrame:
     """Candidates equal to no fact row in all five columns (plain equality).
 
     A NULL never equals, so candidates holding a NULL always pass; candidates
@@ -92,8 +92,10 @@ def new_fact_rows(candidates: DataFrame, fact: DataFrame, small: bool | None = N
     not shuffled.  ``id_bounds`` (the smallest and largest candidate id) adds
     a redundant range filter that reaches the Parquet scan: receipt ids rise
     with time, so row groups of other periods are skipped by their statistics.
+    ``batch_ids`` are the batch's receipts (column transaction_id), where the
+    caller has them: then the line items are scanned once, for the candidates.
     """
-    ids = candidates.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
+    ids = (candidates if batch_ids is None else batch_ids).select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
     history = fact.select(*FACT_COLUMNS)
     if id_bounds is not None:
         history = history.where(F.col("transaction_id").between(*id_bounds))

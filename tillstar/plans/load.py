@@ -34,7 +34,7 @@ from tillstar.operators.incremental import (
     slice_by_date,
     slice_by_text_date,
 )
-from tillstar.operators.upsert import check_merges, upsert
+from tillstar.operators.upsert import AmbiguousMergeError, check_merges, upsert
 from tillstar.plans.warehouse import NULL_KEY_BLOCK, Warehouse
 from tillstar.schemas import DEFAULT_MANIFEST, DIMENSIONS, ManifestEntry
 from tillstar.session import ensure_utc, is_small, run_concurrently
@@ -122,11 +122,12 @@ def load_fact_sales(spark: SparkSession, warehouse: Warehouse, transactions: Dat
         lo, hi = transactions.agg(F.min("transaction_id"), F.max("transaction_id")).first()
         bounds = None if lo is None else (lo, hi)
     candidates = fact_candidates(transactions, items, small, bounds)
+    ids = transactions.select("transaction_id")
     if replace_day:
         history = spark.table(f"{warehouse.database}.fact_sales").where(f"load_date <> DATE'{run_date}'")
-        warehouse.replace_fact_day(new_fact_rows(candidates, history, small, bounds), run_date)
+        warehouse.replace_fact_day(new_fact_rows(candidates, history, small, bounds, ids), run_date)
     else:
-        warehouse.append_fact(new_fact_rows(candidates, warehouse.table("fact_sales"), small, bounds), run_date)
+        warehouse.append_fact(new_fact_rows(candidates, warehouse.table("fact_sales"), small, bounds, ids), run_date)
 
 
 def plan_blocks(warehouse: Warehouse, sources: dict[str, DataFrame]) -> dict[str, list[int]]:
@@ -280,7 +281,7 @@ def backfill_range(spark: SparkSession, source: Source, warehouse: Warehouse, fi
             continue
         try:
             daily_load(spark, source, warehouse, day, manifest, resume=True, skip_whole=staged_whole)
-        except Exception as exc:  # the backfill stops at the first failed day
+        except AmbiguousMergeError as exc:  # a refused day; any other error is raised
             result.failed_day, result.error = day, f"{type(exc).__name__}: {exc}"
             log.error("backfill stopped at %s: %s", day, result.error)
             if raise_on_failure:
@@ -317,7 +318,7 @@ def rerun_day(spark: SparkSession, source: Source, warehouse: Warehouse, run_dat
     failed, error = False, None
     try:
         daily_load(spark, source, warehouse, run_date)
-    except Exception as exc:  # reported, the previous tables stay readable
+    except AmbiguousMergeError as exc:  # refused before anything was written
         failed, error = True, f"{type(exc).__name__}: {exc}"
     second = count_rows(warehouse)
     return RerunReport(first, second, failed, error)

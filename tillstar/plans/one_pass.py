@@ -65,8 +65,8 @@ def slice_range(spark: SparkSession, df: DataFrame, entry: ManifestEntry, days:
     """
     column = entry.date_column
     if entry.date_format:
-        labels = spark.createDataFrame([(format_run_date(d, entry.date_format), d) for d in days],
-                                       f"_text string, {DAY} date")
+        labels = spark.createDataFrame([(d,) for d in days], f"{DAY} date").withColumn(
+            "_text", F.date_format(DAY, entry.date_format))
         texts = [format_run_date(d, entry.date_format) for d in days]
         return (df.where(F.col(column).isin(texts))
                 .join(F.broadcast(labels), F.col(column) == F.col("_text")).drop("_text"))

@@ -33,7 +33,9 @@ def stage_table(spark: SparkSession, database: str, name: str, df: DataFrame,
 
     The rows are written to a new folder (below ``folder``, by default the
     database's location) and the table is then pointed at it, so the switch
-    is atomic for readers and earlier extracts are never deleted.  The row
+    is atomic for readers and earlier extracts are never deleted.  Where the
+    columns or their types differ from the last extract's, the table is
+    defined anew.  The row
     count is observed while the rows are written, so no second pass over the
     data is needed.  An empty ``df`` leaves an empty, typed table.
     ``run_date`` is stored as the table property ``tillstar.run_date`` so a
@@ -53,6 +55,10 @@ def stage_table(spark: SparkSession, database: str, name: str, df: DataFrame,
     path = f"{folder.rstrip('/')}/{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
     observed.write.mode("errorifexists").parquet(path)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in df.schema.fields)
+    if spark.catalog.tableExists(f"`{database}`.`{table}`"):
+        known = [(f.name, f.dataType) for f in spark.table(f"`{database}`.`{table}`").schema.fields]
+        if known != [(f.name, f.dataType) for f in df.schema.fields]:
+            spark.sql(f"DROP TABLE `{database}`.`{table}`")  # external: only the definition goes
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({ddl}) USING parquet LOCATION '{path}'")
     spark.sql(f"ALTER TABLE `{database}`.`{table}` SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE `{database}`.`{table}`")

@@ -15,19 +15,19 @@ job resumes where it stopped:
 ``report``   one line per minute once the watermark has closed it (append
              mode: each minute is reported exactly once; the minute still
              open when input pauses is reported when later data closes it);
-``counts``   accepted deliveries per UTC minute of arrival.  The windowed
-             count keeps one state entry per open minute and drops it once the
-             watermark passes the minute; each micro-batch writes the minutes
-             it changed into a folder named after the batch id, so a replayed
-             batch overwrites its own output.  The current count of a minute is
-             the one from its latest batch.
+``counts``   accepted deliveries per UTC minute of arrival.  Each micro-batch
+             appends what it adds to each minute, under its batch id, and
+             readers sum the additions.  No state and no watermark is needed,
+             so a delivery counts however late it is read; a replayed batch
+             repeats its own additions, which are read once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,12 +71,9 @@ def minute_counts(deliveries: DataFrame, time_col: str = "arrival_ts", watermark
                          "transaction_count")
 
 
-def valid_event_totals(deliveries: DataFrame, keys: list, watermark: str = "2 minutes") -> DataFrame:
+def valid_event_totals(deliveries: DataFrame, keys: list) -> DataFrame:
     """Valid events per group of ``keys`` (columns over the decoded events): count, units, amount."""
-    events = ensure_decoded(deliveries).where("valid")
-    if deliveries.isStreaming:
-        events = events.withWatermark("arrival_ts", watermark)
-    return events.groupBy(*keys).agg(
+    return ensure_decoded(deliveries).where("valid").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("event_count"), F.sum("quantity").alias("units"), F.sum("price").alias("amount"))
 
 
@@ -137,19 +134,16 @@ def start_rejects_sink(deliveries: DataFrame, paths: ConsumerPaths, available_no
     return _trigger(writer, available_now, interval).start(paths.rejects)
 
 
-def _batch_writer(folder: str):
-    # A replayed batch appends a second, identical copy of its rows under the same batch id;
-    # readers keep one row per key from the latest batch, so nothing is deleted.
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{folder}/batch_id={batch_id}")
-    return write
+def start_totals(deliveries: DataFrame, totals: Callable[[DataFrame], DataFrame], folder: str, checkpoint: str,
+                 available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
+    """Append ``totals`` of each micro-batch's deliveries to ``folder``; :func:`summed_totals` reads their sum.
 
+    ``totals`` gives one row per key, with columns that add up (counts, sums).
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals(batch).write.mode("append").parquet(f"{folder}/batch_id={batch_id}")
 
-def start_keyed_counts(counts: DataFrame, folder: str, checkpoint: str, available_now: bool = False,
-                       interval: str = "10 seconds") -> StreamingQuery:
-    """Run a windowed aggregation in update mode, writing each batch's changed rows by batch id."""
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(folder)))
+    writer = deliveries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -193,8 +187,7 @@ def start_minute_counts(deliveries: DataFrame, paths: ConsumerPaths, watermark:
     if available_now:
         run_to_end([decoder])
     decoded = decoded_stream(spark, paths)
-    counts = start_keyed_counts(minute_counts(decoded, watermark=watermark), paths.counts,
-                                paths.checkpoint("counts"), available_now, interval)
+    counts = start_totals(decoded, minute_counts, paths.counts, paths.checkpoint("counts"), available_now, interval)
     queries = [counts, start_rejects_sink(decoded, paths, available_now, interval)]
     if report:
         queries.append(start_closed_minute_report(decoded, paths, watermark, available_now=available_now,
@@ -202,11 +195,15 @@ def start_minute_counts(deliveries: DataFrame, paths: ConsumerPaths, watermark:
     return queries if available_now else [decoder] + queries
 
 
-def latest_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """The current rows of a keyed stream output: for each key, the row of the latest batch."""
+def summed_totals(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """The current totals that :func:`start_totals` keeps in ``folder``: for each key, the sum over all batches.
+
+    A batch replayed after a failure has a second copy of its rows, of which one counts.
+    """
     df = spark.read.parquet(folder)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
+    added = [c for c in df.columns if c not in (*keys, "batch_id")]
+    once = df.groupBy("batch_id", *keys).agg(*(F.max(c).alias(c) for c in added))
+    return once.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in added))
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:
