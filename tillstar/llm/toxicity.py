@@ -134,8 +134,9 @@ def learn_toxicity(texts: DataFrame, label_col: str = "toxic", text_col: str = "
     Word beginnings that at least ``min_texts`` toxic texts use often, and clean texts seldom, become
     entries, weighted by the log ratio of the two shares.  Of beginnings that extend each other only the
     most telling enters.  Without texts of both labels the lexicon is empty and every score is the
-    share of toxic labels.
+    share of toxic labels.  Texts with another label or none teach nothing.
     """
+    texts = texts.where(column(label_col).isin(0, 1))
     totals = {r[0]: r[1] for r in texts.groupBy(column(label_col).cast("int")).count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     share = (toxic + 0.5) / (toxic + clean + 1)
