@@ -37,12 +37,13 @@ def _draws(terms: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
     out = np.empty((samples, len(terms)), np.uint32)
     for i in range(samples):
         h = mix(terms + np.uint64(0x9E3779B97F4A7C15 * (i + 1) & (1 << 64) - 1))
-        r = gamma[h & np.uint64(0xFFFF)]
-        b = ((h >> np.uint64(16)) & np.uint64(0xFFFF)).astype(np.float32) / np.float32(65536)
+        bits = h.view(np.uint16).reshape(-1, 4)
+        r = gamma[bits[:, 0]]
+        b = bits[:, 1] * np.float32(1 / 65536)
         steps = np.float32(1) - b
         steps[heavy] += np.floor(log_weight[heavy] / r[heavy] + b[heavy])
-        log_a = log_gamma[(h >> np.uint64(32)) & np.uint64(0xFFFF)] - r * steps
-        out[i] = np.clip((log_a.astype(np.float64) + 600) * (1 << 22), 0, (1 << 32) - 2)
+        log_a = log_gamma[bits[:, 2]] - r * steps
+        out[i] = np.maximum(log_a + np.float32(128), np.float32(0)).view(np.uint32)  # positive floats sort like their bits
     return out
 
 
