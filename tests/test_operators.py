@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.graph import connected_components
 from tillstar.operators.ordered import global_row_number, ntile_from_rank, prefix_max_before
 from tillstar.plans.baskets import (
+    approx_top_products,
     association_rules,
     frequent_itemsets,
     product_pair_counts,
@@ -151,3 +152,17 @@ def test_global_row_number_is_exact_on_many_partitions(spark):
     ranked = global_row_number(df, [F.col("v"), F.col("id")], partitions=16)
     low, high, n = ranked.agg(F.min("_rn"), F.max("_rn"), F.count_distinct("_rn")).first()
     assert (low, high, n) == (1, 400_000, 400_000)
+
+
+def test_products_always_sold_together_give_sets_up_to_the_size_only(spark):
+    items = spark.createDataFrame([(r, p) for r in range(4) for p in range(25)], "transaction_id bigint, product_id bigint")
+    sizes = [r["size"] for r in frequent_itemsets(items, 0.5).collect()]
+    assert [sizes.count(k) for k in (1, 2, 3)] == [25, 300, 2300] and len(sizes) == 2625
+
+
+def test_top_products_with_more_products_than_the_sketch_tracks(spark):
+    # Products 0 to 9 have 2 % of the lines each; the others are all different.
+    lines = spark.range(200_000).selectExpr("if(id % 5 = 0, id div 5 % 10, id + 100) as product_id")
+    got = {r.product_id: r.est_lines for r in approx_top_products(lines, share=0.01, tracked=4000).collect()}
+    assert set(got) == set(range(10)) and all(4000 - 0.001 * 200_000 <= n <= 4000 for n in got.values())
+    assert approx_top_products(lines.limit(0)).collect() == []

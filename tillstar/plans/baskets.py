@@ -1,19 +1,17 @@
 """Basket analysis and sketches over the sales lines.
 
-Frequent product sets are mined with Spark ML's parallel FP-growth, which
-ships each receipt to at most one task per item partition instead of
-emitting every pair of its items.  Pair counts for cross-selling use a
-self-join of (receipt, product) restricted to products that can reach the
-minimum; adaptive execution splits a receipt that holds a large share of
-the lines across tasks.  The sketches (HyperLogLog, quantiles) are partial
-aggregates merged after the shuffle.
+Frequent product sets grow level by level from frequent products and pairs.
+Pairs come from a self-join of (receipt, product) restricted to products that
+can reach the minimum; a very large receipt is paired in chunks, in many
+tasks.  The sketches (frequent items, quantiles) are partial aggregates
+merged after the shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +31,35 @@ def frequent_itemsets(items: DataFrame, min_support: float = 0.005, max_size: in
     Receipts are the distinct non-NULL transaction_ids of the lines; a receipt's
     set is its distinct non-NULL products.  Output: items (ascending),
     size, receipts, support.
+
+    Sets grow by one product at a time and only frequent ones are extended, so
+    nothing larger than ``max_size`` is ever enumerated and no receipt is
+    gathered into one row.  Each size's counts are stored.
     """
+    shared_root(items.sparkSession)
     receipts = items.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-    total = receipts.count()
-    baskets = receipt_items(items).groupBy("transaction_id").agg(F.collect_list("product_id").alias("items"))
-    # a receipt without any non-NULL product still counts in the total, never in a set
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets.select("items"))
-    sets = model.freqItemsets.where(F.size("items") <= max_size)
-    need = math.ceil(min_support * total - 1e-9)
-    return sets.where(F.col("freq") >= need).select(
-        F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
-        F.col("freq").alias("receipts"), (F.col("freq") / F.lit(total)).alias("support"))
+    total = receipts.count()  # a receipt without any non-NULL product counts here, never in a set
+    need = max(1, math.ceil(min_support * total - 1e-9))
+    bought = receipt_items(items).checkpoint()
+
+    def frequent(held: DataFrame) -> DataFrame:
+        return held.groupBy("items").agg(F.count(F.lit(1)).alias("receipts")).where(F.col("receipts") >= need).checkpoint()
+
+    sets = [frequent(bought.select(F.array("product_id").alias("items")))]
+    kept = bought.join(maybe_broadcast(sets[0].select(F.col("items")[0].alias("product_id"))), "product_id", "left_semi")
+    held = None  # the sets of the last size in each receipt
+    for size in range(2, max_size + 1):
+        if held is None:
+            held = receipt_pairs(kept).select("transaction_id", F.array("product_a", "product_b").alias("items"))
+        else:
+            begins, last = F.slice("items", 1, size - 2).alias("begins"), F.element_at("items", -1)
+            wider = sets[-1].select("items", begins, last.alias("last")).join(
+                sets[-1].select(begins, last.alias("product_id")), "begins").where(F.col("last") < F.col("product_id"))
+            held = held.join(maybe_broadcast(wider.select("items", "product_id")), "items").join(
+                kept, ["transaction_id", "product_id"]).select("transaction_id", F.concat("items", F.array("product_id")).alias("items"))
+        sets.append(frequent(held))
+    found = reduce(DataFrame.unionByName, sets)
+    return found.select("items", F.size("items").cast("int").alias("size"), "receipts", (F.col("receipts") / F.lit(total)).alias("support"))
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.2) -> DataFrame:
@@ -116,8 +132,10 @@ def product_pair_counts(items: DataFrame, min_receipts: int = 20, chunk: int = 2
     ri = receipt_items(items)
     total = items.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct().count()
     per_product = ri.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    frequent = per_product.where(F.col("n") >= min_receipts)
-    kept = ri.join(maybe_broadcast(frequent.select("product_id")), "product_id", "left_semi")
+    shared_root(items.sparkSession)
+    frequent = per_product.where(F.col("n") >= min_receipts).checkpoint()
+    small = fits_broadcast(frequent)
+    kept = ri.join(maybe_broadcast(frequent.select("product_id"), small), "product_id", "left_semi")
     lines = items.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("_k"))
     pairs = receipt_pairs(kept, chunk, lines)
@@ -125,7 +143,7 @@ def product_pair_counts(items: DataFrame, min_receipts: int = 20, chunk: int = 2
         F.col("receipts") >= min_receipts)
     na = frequent.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
     nb = frequent.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
-    out = counts.join(maybe_broadcast(na), "product_a").join(maybe_broadcast(nb), "product_b")
+    out = counts.join(maybe_broadcast(na, small), "product_a").join(maybe_broadcast(nb, small), "product_b")
     return out.select("product_a", "product_b", "receipts",
                       (F.col("receipts") * F.lit(float(total)) / (F.col("n_a") * F.col("n_b"))).alias("lift"))
 
@@ -144,17 +162,20 @@ def sample_receipts(transactions: DataFrame, items: DataFrame, fraction: float =
         "transaction_id", "product_id", "quantity", "price")
 
 
-def approx_top_products(items: DataFrame, share: float = 0.005) -> DataFrame:
-    """Products on at least ``share`` of the lines, with their line counts.
+def approx_top_products(items: DataFrame, share: float = 0.005, tracked: int = 20_000) -> DataFrame:
+    """Products on at least ``share`` of the lines, with an estimate of their line counts.
 
-    Counts are partially aggregated per task before the shuffle, so a task
-    holds at most one counter per distinct product (a catalog-sized bound).
+    One pass: each task keeps a sketch of at most ``tracked`` products, however many there are, and the
+    sketches are merged.  A sketch counts a product's lines at most ``3.5 / tracked`` of all lines too
+    high and never too low.  So no product is missed, and with that error taken off, the estimate
+    is at most the true count.  A product just below ``share``, by less than the error, may be listed.
     """
-    lines = items.select("product_id").where(F.col("product_id").isNotNull())
-    shared_root(items.sparkSession)
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")).checkpoint()
-    total = counts.agg(F.sum("est_lines")).first()[0] or 0
-    return counts.where(F.col("est_lines") >= F.lit(total * share)).select("product_id", "est_lines")
+    error = 3.5 / tracked
+    most = math.ceil(1 / (share - error))  # so many products can reach the share
+    found = items.where(F.col("product_id").isNotNull()).agg(
+        F.count(F.lit(1)).alias("lines"), F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top"))
+    return found.select("lines", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("lines") * share).select(
+        F.col("t.item").alias("product_id"), (F.col("t.count") - F.ceil(F.col("lines") * error)).cast("long").alias("est_lines"))
 
 
 def approx_line_value_quantiles(items: DataFrame, products: DataFrame, accuracy: int = 10_000) -> DataFrame:
