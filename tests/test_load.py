@@ -92,3 +92,15 @@ def test_staging_observes_the_receipt_id_bounds(spark, small):
     assert stats["stg_transactions"].bounds == (lo, hi)
     assert stats["stg_customers"].bounds is None
     assert wh.staged_bounds["transactions"] == (lo, hi)
+
+
+def test_manifest_file_may_list_tables_without_declared_schema(spark, small):
+    from tillstar.plans.load import read_manifest
+    from tillstar.session import run_folder
+
+    source, path = ParquetSource(spark, small), run_folder(spark, "manifest")
+    spark.createDataFrame([('{"tables": [{"name": "customers", "date": "signup_date"}, {"name": "supplier"}]}',)], "value string").write.text(path)
+    entries = read_manifest(spark, path, source)
+    assert [(e.name, e.date_column, e.date_format) for e in entries] == [("customers", "signup_date", "MM/dd/yyyy"), ("supplier", None, None)]
+    counts = {s.table_name: s.row_count for s in ingest_manifest(spark, source, Warehouse.fresh(spark), D, entries)}
+    assert counts["stg_supplier"] == source.read("supplier").count()

@@ -117,3 +117,17 @@ def test_published_day_is_consumed_whole(spark, small):
 
     rows = stream_publish_consume_check(spark, small).collect()
     assert rows and all(r.matches and r.published for r in rows)
+
+
+def test_live_report_has_idle_minutes_once_across_a_restart(spark):
+    # Deliveries made up for the test; the first minute has a rejected one only.
+    from tillstar.streaming.consumer import start_closed_minute_report
+
+    root = run_folder(spark, "live-report")
+    paths, body = ConsumerPaths(f"{root}/consumer"), bytearray(b"{}")
+    for rows in ([(0, bytearray(b"{oops")), (2, body), (2, body), (3, body)], [(3, body), (6, body), (9, body)]):
+        rows = [(str(i), _at(0, m, i), _at(0, m, i), payload) for i, (m, payload) in enumerate(rows)]
+        spark.createDataFrame(rows, TRANSACTION_MESSAGES).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        run_to_end([start_closed_minute_report(message_stream(spark, f"{root}/landing"), paths, "0 seconds", available_now=True)])
+    got = sorted((r.window_end.minute, r.transaction_count) for r in spark.read.parquet(paths.report).collect())
+    assert got == [(1, 0), (2, 0), (3, 2), (4, 2), (5, 0), (6, 0), (7, 1), (8, 0), (9, 0)]

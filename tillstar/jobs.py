@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import messages as msg
 from tillstar.operators.incremental import conform_customers, slice_by_date, slice_by_text_date
-from tillstar.plans import baskets, customers, models, quality, sales
+from tillstar.plans import baskets, customers, history, models, quality, sales
 from tillstar.plans.load import backfill_range as run_backfill
 from tillstar.plans.load import daily_load as run_daily_load
 from tillstar.plans.load import ingest_manifest as run_ingest
+from tillstar.plans.load import read_manifest
 from tillstar.plans.load import rerun_day as run_rerun
 from tillstar.plans.one_pass import backfill_one_pass as run_one_pass
 from tillstar.plans.warehouse import Warehouse
-from tillstar.schemas import SOURCES
+from tillstar.schemas import DEFAULT_MANIFEST, SOURCES
 from tillstar.session import ensure_utc, run_folder
 from tillstar.sources import csv as csvio
 from tillstar.sources.staging import stage_table as run_stage
@@ -34,6 +35,7 @@ from tillstar.streaming.consumer import (
     message_stream,
     minute_counts,
     run_to_end,
+    start_closed_minute_report,
     start_events_sink,
     start_totals,
     summed_totals,
@@ -104,10 +106,12 @@ def _staged_counts(wh: Warehouse, names: list[str]) -> DataFrame:
     return out
 
 
-def ingest_manifest(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Stage every manifest table for the run date; one row per table with its counts."""
+def ingest_manifest(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE, manifest_file: str | None = None) -> DataFrame:
+    """Stage every table of the manifest (the daily one, or a JSON file) for the run date; one row per table with its counts."""
     wh = Warehouse.fresh(spark, "ingest")
-    stats = run_ingest(spark, _source(spark, folder), wh, run_date)
+    source = _source(spark, folder)
+    manifest = read_manifest(spark, manifest_file, source) if manifest_file else DEFAULT_MANIFEST
+    stats = run_ingest(spark, source, wh, run_date, manifest)
     counts = _staged_counts(wh, [s.table_name[len("stg_"):] for s in stats])
     return counts.withColumn("table_name", F.regexp_replace("table_name", "^stg_", ""))
 
@@ -294,6 +298,16 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_identity_groups(_t(spark, folder, "customers"))
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past state of each customer with its period of validity."""
+    return history.customer_history(_t(spark, folder, "customers"))
+
+
+def customer_churn_risk(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """How likely each customer is to buy nothing in the three months from ``cutoff``."""
+    return history.customer_churn_risk(_t(spark, folder, "transactions"), cutoff)
+
+
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return models.customer_segments(*_ti(spark, folder))
 
@@ -449,6 +463,13 @@ def stream_tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
     return summed_totals(spark, paths.counts, ["window_start", "window_end"])
 
 
+def closed_minute_report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The live report: a line for each minute once a later delivery has closed it, idle minutes included."""
+    stream, paths = _stream(spark, folder)
+    run_to_end([start_closed_minute_report(stream, paths, watermark="0 seconds", available_now=True)])
+    return spark.read.parquet(paths.report).drop("batch_id")
+
+
 def stream_decoded_events_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Typed events (and rejects) appended by the stream; the events table afterwards."""
     stream, paths = _stream(spark, folder)

@@ -59,6 +59,22 @@ def extract(source: Source, entry: ManifestEntry, run_date: dt.date) -> DataFram
     return slice_by_date(df, entry.date_column, run_date)
 
 
+def read_manifest(spark: SparkSession, path: str, source: Source, text_format: str = "MM/dd/yyyy") -> tuple[ManifestEntry, ...]:
+    """The manifest kept in a JSON file: ``{"tables": [{"name": ..., "date": ..., "format": ...}, ...]}``.
+
+    ``date`` names the column to slice on; without it the table is read whole.  ``format`` is the pattern
+    of dates kept as text, ``text_format`` if missing.  A listed table that ``source`` lacks is an error.
+    """
+    listed = spark.read.schema("tables array<struct<name string, date string, format string>>").json(
+        path, multiLine=True, mode="FAILFAST").selectExpr("inline(tables)").collect()
+    entries = []
+    for table in listed:
+        kinds = dict(source.read(table["name"]).dtypes)
+        text = table["date"] is not None and kinds[table["date"]] == "string"
+        entries.append(ManifestEntry(table["name"], table["date"], (table["format"] or text_format) if text else None))
+    return tuple(entries)
+
+
 def ingest_manifest(spark: SparkSession, source: Source, warehouse: Warehouse, run_date: dt.date,
                     manifest: tuple[ManifestEntry, ...] = DEFAULT_MANIFEST,
                     skip_whole: bool = False, csv_folder: str | None = None) -> list[LoadStatistics]:
@@ -191,7 +207,8 @@ def upsert_dimensions(warehouse: Warehouse, sources: dict[str, DataFrame],
     warehouse.publish_versions(dict(written))
 
 
-def refresh_star_schema(spark: SparkSession, warehouse: Warehouse, run_date: dt.date, resume: bool = False) -> None:
+def refresh_star_schema(spark: SparkSession, warehouse: Warehouse, run_date: dt.date, resume: bool = False,
+                        manifest: tuple[ManifestEntry, ...] = DEFAULT_MANIFEST) -> None:
     """Load fact_sales and upsert the four dimensions from the staged tables.
 
     Raises :class:`StaleStagingError` when staging holds another day and
@@ -204,7 +221,7 @@ def refresh_star_schema(spark: SparkSession, warehouse: Warehouse, run_date: dt.
     """
     ensure_utc(spark)
     warehouse.create()
-    sliced = [e.name for e in DEFAULT_MANIFEST if e.date_column]
+    sliced = [e.name for e in manifest if e.date_column and e.name in {d.source for d in DIMENSIONS}]
     staged = warehouse.staged_date(sliced)
     if staged != run_date:
         raise StaleStagingError(f"staging holds {staged}, not {run_date}")
@@ -243,7 +260,7 @@ def daily_load(spark: SparkSession, source: Source, warehouse: Warehouse, run_da
     """Extract, stage and refresh one business day; returns the load statistics."""
     stats = ingest_manifest(spark, source, warehouse, run_date, manifest, skip_whole=skip_whole,
                             csv_folder=csv_folder)
-    refresh_star_schema(spark, warehouse, run_date, resume=resume)
+    refresh_star_schema(spark, warehouse, run_date, resume=resume, manifest=manifest)
     return stats
 
 

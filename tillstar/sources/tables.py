@@ -21,13 +21,6 @@ class Source(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
-def declared_schema(name: str) -> StructType:
-    try:
-        return SOURCES[name]
-    except KeyError:
-        raise KeyError(f"no declared schema for source table {name!r}") from None
-
-
 class SchemaDriftError(ValueError):
     """A stored table does not match its declared schema."""
 
@@ -63,8 +56,10 @@ class ParquetSource:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """Every row and column of ``name``, typed by the declared schema (never inferred)."""
-        schema = self.schemas.get(name) or declared_schema(name)
+        """Every row and column of ``name``, typed by its declared schema, or as stored where none is declared."""
+        schema = self.schemas.get(name)
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
         if self.validate and name not in self._checked:
             problems = schema_problems(name, self.spark.read.parquet(self.path(name)).schema, schema)
             if problems:
@@ -97,15 +92,16 @@ class JdbcSource:
         self.fetch_size = fetch_size
 
     def read(self, name: str) -> DataFrame:
-        schema = declared_schema(name)
-        custom = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
+        """Every row and column of ``name``, typed by its declared schema, or by the database where none is declared."""
+        schema = SOURCES.get(name)
         reader = (
             self.spark.read.format("jdbc")
             .option("url", self.url)
             .option("dbtable", name)
             .option("fetchsize", str(self.fetch_size))
-            .option("customSchema", custom)
         )
+        if schema is not None:
+            reader = reader.option("customSchema", ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields))
         for key, value in self.properties.items():
             reader = reader.option(key, value)
         if name in self.partitioning:
@@ -113,4 +109,4 @@ class JdbcSource:
             reader = (reader.option("partitionColumn", column).option("lowerBound", str(lower))
                       .option("upperBound", str(upper)).option("numPartitions", str(parts)))
         df = reader.load()
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df if schema is None else df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

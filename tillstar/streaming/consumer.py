@@ -12,9 +12,10 @@ job resumes where it stopped:
 ``events``   decoded, typed events, one row per accepted delivery (file sink,
              exactly once through its commit log);
 ``rejects``  deliveries that are not UTF-8 JSON, with the reason (file sink);
-``report``   one line per minute once the watermark has closed it (append
-             mode: each minute is reported exactly once; the minute still
-             open when input pauses is reported when later data closes it);
+``report``   one line per minute, idle ones included, once the watermark has
+             closed it (append mode: each minute is reported exactly once; the
+             minute still open when input pauses is reported when later data
+             closes it);
 ``counts``   accepted deliveries per UTC minute of arrival.  Each micro-batch
              appends what it adds to each minute, under its batch id, and
              readers sum the additions.  No state and no watermark is needed,
@@ -150,13 +151,39 @@ def start_totals(deliveries: DataFrame, totals: Callable[[DataFrame], DataFrame]
 def start_closed_minute_report(deliveries: DataFrame, paths: ConsumerPaths, watermark: str = "2 minutes",
                                label: str = "Total transaksi dalam 1 menit terakhir: ",
                                available_now: bool = False, interval: str = "10 seconds") -> StreamingQuery:
-    """Append one report line per minute, once the watermark has closed the minute."""
-    from tillstar.streaming.reports import report_lines
+    """Append one report line per minute, once the watermark has closed the minute.
 
-    lines = report_lines(minute_counts(deliveries, watermark=watermark), label)
-    writer = lines.writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", paths.checkpoint("report"))
-    return _trigger(writer, available_now, interval).start(paths.report)
+    The first minute is that of the first delivery, accepted or not.  A minute without deliveries gets its line,
+    with 0, when a later one closes.  A batch replayed after a failure writes only those of its lines that are missing.
+    """
+    from tillstar.streaming.reports import report_line
+
+    spark = deliveries.sparkSession
+    columns = "window_end timestamp, transaction_count long, line string"
+    spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{paths.report}/batch_id=-1")
+
+    def write(closed: DataFrame, batch_id: int) -> None:
+        closed = closed.persist()  # one row per minute
+        first, last = closed.agg(F.min(F.when(F.col("deliveries") > 0, F.col("second"))), F.max("second")).first()
+        if last is not None:
+            reported = spark.read.schema(f"{columns}, batch_id long").parquet(paths.report)
+            before = reported.where(F.col("batch_id") < batch_id).agg(F.unix_seconds(F.max("window_end"))).first()[0]
+            begin = first if before is None else before + 60
+            minutes = spark.range(last + 60 if begin is None else begin, last + 60, 60).withColumnRenamed("id", "second")
+            lines = minutes.join(closed, "second", "left").select(
+                F.timestamp_seconds("second").alias("window_end"), F.coalesce("transaction_count", F.lit(0)).alias("transaction_count"))
+            missing = lines.join(reported.where(F.col("batch_id") == batch_id).select("window_end"), "window_end", "left_anti")
+            missing.select("*", report_line(label)).coalesce(1).write.mode("append").parquet(f"{paths.report}/batch_id={batch_id}")
+        closed.unpersist()
+
+    # every delivery also marks the minute before its own, so that idle minutes close without waiting for the next one
+    own = F.struct(F.col("arrival_ts").alias("at"), F.col("accepted").alias("accepted"), F.lit(1).alias("delivery"))
+    mark = F.struct((F.col("arrival_ts") - F.expr("INTERVAL 1 MINUTE")).alias("at"), F.lit(False).alias("accepted"), F.lit(0).alias("delivery"))
+    marked = ensure_decoded(deliveries).select(F.inline(F.array(own, mark))).withWatermark("at", watermark)
+    counts = marked.groupBy(F.window("at", "1 minute").alias("w")).agg(F.count_if("accepted").alias("transaction_count"), F.sum("delivery").alias("deliveries"))
+    writer = counts.select(F.unix_seconds("w.end").alias("second"), "transaction_count", "deliveries").writeStream.outputMode("append").option(
+        "checkpointLocation", paths.checkpoint("report")).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_decoder(deliveries: DataFrame, paths: ConsumerPaths, available_now: bool = False,
