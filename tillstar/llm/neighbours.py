@@ -19,14 +19,19 @@ BLOCK = 1000
 
 
 def _planes(sample: np.ndarray, rows: int, seed: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A direction for each level, and for each part of that level the median along it."""
-    depth = max(0, min(int(np.ceil(np.log2(max(rows, 1) / BLOCK))), int(np.log2(max(len(sample), 1) / 8)) if len(sample) > 8 else 0))
+    """A direction for each level, and for each part of that level the median along it.
+
+    Levels at which parts would hold under 8 vectors of the sample split all parts at the whole sample's median,
+    so blocks stay near ``BLOCK`` however many rows there are.
+    """
+    depth = max(0, int(np.ceil(np.log2(max(rows, 1) / BLOCK)))) if len(sample) > 8 else 0
     directions = np.random.default_rng(seed).normal(size=(depth, sample.shape[1]))
     part, medians = np.zeros(len(sample), np.int64), []
     for level, direction in enumerate(directions):
         along = sample @ direction
-        medians.append(np.array([np.median(along[part == p]) if (part == p).any() else 0.0 for p in range(1 << level)]))
-        part = 2 * part + (along > medians[-1][part])
+        parts = 1 << level if 8 << level <= len(sample) else 1
+        medians.append(np.array([np.median(along[part == p] if parts > 1 and (part == p).any() else along) for p in range(parts)]))
+        part = 2 * part + (along > medians[-1][part % parts])
     return directions, medians
 
 
@@ -77,7 +82,7 @@ def neighbour_graph(points: DataFrame, degree: int = 32, follow: int = 12, trees
                 for tree, (directions, medians) in enumerate(forest):
                     part = np.zeros(len(x), np.int64)
                     for direction, median in zip(directions, medians):
-                        part = 2 * part + (x @ direction > median[part])
+                        part = 2 * part + (x @ direction > median[part % len(median)])
                     yield pa.record_batch([*batch.columns, pa.array(part * trees + tree)], names=["point", "vector", "block"])
 
     graph_type = "block long, point long, near array<struct<far: float, point: long>>"
@@ -161,15 +166,17 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: st
 
     Returns ``query_id``, ``rank`` (from 1), ``id_col`` and ``score``, the Euclidean distance; ties go to the
     smaller id.  Equal vectors are one point of the graph, so copies don't crowd out others, and each
-    still counts as a neighbour.  Vectors that are null, zero or not finite throughout take no part.  Rows that share id and
-    vector count once.
+    still counts as a neighbour; rows that ask for the same vector share one search.  Vectors that are null, zero or
+    not finite throughout take no part.  Rows that share id and vector count once.
     """
     points = stored(distinct_vectors(vectors, k + 1, id_col, vector_col), "points")
     graph = neighbour_graph(points)
-    asked = vectors.where(queries).select(column(id_col).alias("query"), F.xxhash64(column(vector_col)).alias("same")).distinct()
-    starts = asked.join(points, "same").select("query", F.col("vector").alias("target"), "point")
+    asked = vectors.where(queries).select(column(id_col).alias("query_id"), F.xxhash64(column(vector_col)).alias("same")).distinct()
+    starts = asked.select("same").distinct().join(points, "same").select(F.col("same").alias("query"), F.col("vector").alias("target"), "point")
     met = search_graph(graph, points, stored(starts, "queries"))
     near = met.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("far", "point"))).where(F.col("place") <= k + 1)
-    rows = near.join(points.select("point", "ids"), "point").select("query", "far", F.explode("ids").alias("id")).where("id <> query")
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("far", "id"))).where(F.col("rank") <= k)
-    return ranked.select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_col), F.col("far").alias("score"))
+    rows = near.join(points.select("point", "ids"), "point").select(F.col("query").alias("same"), "far", F.explode("ids").alias("id"))
+    found = stored(rows.groupBy("same").agg(F.slice(F.array_sort(F.collect_list(F.struct("far", "id"))), 1, k + 1).alias("rows")), "nearest")
+    others = F.slice(F.filter("rows", lambda r: r["id"] != F.col("query_id")), 1, k)
+    ranked = asked.join(found, "same").select("query_id", F.posexplode(others).alias("place", "row"))
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), F.col("row.id").alias(id_col), F.col("row.far").alias("score"))
