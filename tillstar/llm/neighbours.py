@@ -140,25 +140,26 @@ def measured(pairs: DataFrame) -> DataFrame:
 
 
 def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, beam: int = 200, degree: int = 32, max_steps: int = 30) -> DataFrame:
-    """``query``, ``point`` and ``far`` for every point that greedy search meets from each query's start.
+    """``query``, ``point`` and ``far`` for the ``beam`` nearest points that greedy search meets from each query's start.
 
     ``starts`` holds ``query``, ``target`` (its vector) and ``point``, where it enters the graph.  Each step looks at the
-    neighbours of the ``beam`` nearest points met so far, until all of those have been looked at.
+    neighbours of the points in the beam, until all of those have been looked at.  A point that leaves the beam
+    can't return, as the beam only gets nearer, so nothing else is remembered.
     """
-    both = links(graph, degree)
+    around = stored(links(graph, degree).groupBy("point").agg(F.collect_list("other").alias("others")), "adjacent-points")  # twice ``degree`` at most
     targets = stored(starts.select("query", "target"), "targets")
-    met = stored(measured(starts.join(points.select("point", "vector"), "point")).withColumn("new", F.lit(True)), "met")
+    place = F.row_number().over(Window.partitionBy("query").orderBy("far", "point"))
+    held = stored(measured(starts.join(points.select("point", "vector"), "point")).withColumn("new", F.lit(True)), "beam")
     for _ in range(max_steps):
-        place = F.row_number().over(Window.partitionBy("query").orderBy("far", "point"))
-        ahead = stored(met.withColumn("place", place).where((F.col("place") <= beam) & F.col("new")).select("query", "point"), "ahead")
+        ahead = held.where("new").select("query", "point")
         if ahead.isEmpty():
-            return met.select("query", "point", "far")
-        fresh = ahead.join(both, "point").select("query", F.col("other").alias("point")).distinct().join(met.select("query", "point"), ["query", "point"], "left_anti")
-        added = measured(fresh.join(points.select("point", "vector"), "point").join(targets, "query")).withColumn("new", F.lit(True))
-        seen = met.join(ahead.withColumn("looked", F.lit(True)), ["query", "point"], "left").select(
-            "query", "point", "far", (F.col("new") & F.col("looked").isNull()).alias("new"))
-        met = stored(seen.unionByName(added), "met")
-    return met.select("query", "point", "far")
+            break
+        reached = ahead.join(around, "point").select("query", F.explode("others").alias("point")).distinct()
+        unseen = reached.join(held.select("query", "point"), ["query", "point"], "left_anti")
+        added = measured(unseen.join(points.select("point", "vector"), "point").join(targets, "query")).withColumn("new", F.lit(True))
+        both = held.withColumn("new", F.lit(False)).unionByName(added)
+        held = stored(both.withColumn("place", place).where(F.col("place") <= beam).drop("place"), "beam")
+    return held.select("query", "point", "far")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
