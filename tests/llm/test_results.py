@@ -19,7 +19,7 @@ from tillstar.llm.language_model import score_texts
 from tillstar.llm.licences import licence_notices
 from tillstar.llm.neighbours import nearest_neighbours
 from tillstar.llm.packing import Packer
-from tillstar.llm.passages import remove_repeated_passages
+from tillstar.llm.passages import remove_repeated_passages, repeated_passages
 from tillstar.llm.sampling import _signatures
 from tillstar.llm.text import slices
 from tillstar.llm.toxicity import ToxicityModel, score_toxicity
@@ -96,6 +96,20 @@ def test_shared_passage_stays_in_its_first_document_only(spark):
     assert got[1].startswith(own[1]) and got[1].endswith(" goes on.") and shared[-300:] not in got[1] and len(got[1]) < len(own[1]) + 120
 
 
+def test_passages_inside_lines_are_found_with_and_without_full_stops(spark):
+    find_on_executors(spark)
+    rng = np.random.default_rng(6)
+
+    def words(n, stop=0):  # invented words
+        return " ".join(f"w{rng.integers(1e6)}" + "." * (stop > 0 and i % stop == stop - 1) for i in range(n))
+
+    passages = [words(n, stop) for n in (51, 60, 70, 80) for stop in (0, 15)]
+    texts = [f"{words(30)} {p} {words(30)}" for _ in range(2) for p in passages]
+    got = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()
+    assert {(r.doc_id, r.first_id) for r in got} == {(i + len(passages), i) for i in range(len(passages))}
+    assert all(texts[r.doc_id][r.start:r.end].strip() in passages[r.first_id] for r in got)
+
+
 def test_agreement_of_fingerprints_is_generalised_jaccard():
     a, b = Counter({f"t{i}": 1 + i % 4 for i in range(300)}), Counter({f"t{i}": 1 + i % 3 for i in range(100, 400)})
     true = sum((a & b).values()) / sum((a | b).values())

@@ -20,24 +20,42 @@ COUNTS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = Tr
 #: A unit ends after a line break, or after one of these marks before white space.
 MARKS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
+#: A unit also ends after a word whose hash is the smallest among this many words on either side, sentence ends counting as smallest.
+REACH = 4
+
 UNIT = pa.schema([("number", pa.int32()), ("digest", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
                   ("words", pa.int32()), ("again", pa.bool_())])
 
 
+def _chosen(digests: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which words end a unit by their own hash: equal runs of words have the same ones, but for ``REACH`` words at each end."""
+    rank = np.where(ends, np.uint64(0), digests | np.uint64(1))
+    padded = np.concatenate([np.full(REACH, 2 ** 64 - 1, np.uint64), rank, np.full(REACH, 2 ** 64 - 1, np.uint64)])
+    least = ~ends
+    for i in range(REACH):
+        least &= (rank < padded[i:i + len(rank)]) & (rank <= padded[REACH + 1 + i:REACH + 1 + i + len(rank)])
+    return least
+
+
 def _units(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The text of each unit of at least ``min_words`` words, and the columns of ``UNIT``."""
     follows = np.append(IS_SPACE[data[1:]], True)
     stops = np.union1d(np.flatnonzero((data == 10) | (MARKS[data] & follows)) + 1, offsets[1:])
+    counted = COUNTS[data]
+    before = np.concatenate([[0], np.cumsum(counted)])
+    hashes = RollingHash(TO_LOWER[data[counted]])
+    firsts, lasts, _ = word_spans(data, offsets)
+    ends = np.diff(np.searchsorted(stops, np.append(firsts, len(data)), "right")) > 0
+    left, right = before[firsts], before[lasts]
+    own = np.where(left < right, hashes.spans(left, right), np.uint64(2 ** 64 - 1))  # a word of mere punctuation ends nothing
+    stops = np.union1d(stops, lasts[_chosen(own, ends)])
     stops = stops[stops > 0]
     starts = np.concatenate([[0], stops[:-1]])
-    firsts, _, _ = word_spans(data, offsets)
     words = np.diff(np.searchsorted(firsts, np.append(starts, len(data))))
     keep = words >= min_words
     starts, stops, words = starts[keep], stops[keep], words[keep]
     text = np.searchsorted(offsets, starts, "right") - 1
-    counted = COUNTS[data]
-    before = np.concatenate([[0], np.cumsum(counted)])
-    digest = RollingHash(TO_LOWER[data[counted]]).spans(before[starts], before[stops]).view(np.int64)
+    digest = hashes.spans(before[starts], before[stops]).view(np.int64)
     chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     seen = np.lexsort((starts, digest, text))
     again = np.zeros(len(text), bool)
@@ -48,7 +66,9 @@ def _units(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.nd
 
 
 def text_units(docs: DataFrame, min_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The lines and sentences of every text: a digest of each, and where it stands.
+    """The lines and sentences of every text, long ones in parts: a digest of each, and where it stands.
+
+    Parts end at words chosen by their hash, so a passage breaks alike whatever surrounds it.
 
     ``number`` counts a text's units, ``start`` and ``end`` are character offsets, and ``again`` says that the
     text has an earlier unit with this digest.  The digest ignores case, white space and punctuation.
