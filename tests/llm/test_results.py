@@ -17,7 +17,7 @@ from tillstar.llm import find_on_executors, simhash
 from tillstar.llm.chunks import encoder
 from tillstar.llm.language_model import score_texts
 from tillstar.llm.licences import licence_notices
-from tillstar.llm.neighbours import nearest_neighbours
+from tillstar.llm.neighbours import nearest_neighbours, neighbour_graph, search_graph
 from tillstar.llm.packing import Packer
 from tillstar.llm.passages import remove_repeated_passages, repeated_passages
 from tillstar.llm.sampling import _signatures
@@ -147,3 +147,13 @@ def test_most_true_neighbours_are_found(spark, data_root):
     found = {(r.query_id, r.vec_id) for r in nearest_neighbours(vectors, "vec_id % 100 = 0").collect()}
     true = {(int(ids[i]), int(ids[j])) for i in np.flatnonzero(ids % 100 == 0) for j in np.argsort(((x - x[i]) ** 2).sum(1))[1:11]}
     assert len(found & true) >= 0.9 * len(true)
+
+
+def test_search_widens_a_beam_that_misses_neighbours(spark):
+    find_on_executors(spark)
+    x = np.random.default_rng(4).normal(size=(900, 48)).astype(np.float32)
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "point long, vector array<float>")
+    starts = points.where("point % 30 = 0").selectExpr("point as query", "vector as target", "point")
+    found = {(r["query"], r.point) for r in search_graph(neighbour_graph(points, degree=6, trees=1, rounds=0), points, starts, beam=11, degree=6).collect()}
+    true = {(i, int(j)) for i in range(0, 900, 30) for j in np.argsort(((x - x[i]) ** 2).sum(1))[1:11]}
+    assert len(found & true) >= 0.9 * len(true)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,10 +13,16 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.tables import column, stored
 
+logger = logging.getLogger(__name__)
+
 #: Vectors that the splitting planes are fitted to, at most; every vector is put on its side of them.
 SAMPLE = 20_000
 #: Vectors compared with each other to begin the graph, about.
 BLOCK = 1000
+#: Queries, chosen by hash, that are also compared with every vector to see what the search misses.
+PROBES = 200
+#: Share of those queries' true neighbours that the search has to find.
+RECALL = 0.95
 
 
 def _planes(sample: np.ndarray, rows: int, seed: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -139,27 +146,64 @@ def measured(pairs: DataFrame) -> DataFrame:
     return pairs.select("query", "point", "target", "vector").mapInArrow(run, "query long, point long, far double")
 
 
-def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, beam: int = 200, degree: int = 32, max_steps: int = 30) -> DataFrame:
-    """``query``, ``point`` and ``far`` for the ``beam`` nearest points that greedy search meets from each query's start.
+def true_neighbours(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``query`` and ``point`` for the ``k`` nearest others of each query, which is compared with every point.
+
+    ``queries`` holds ``query``, ``target`` (its vector) and ``point``, itself.  All of it goes to each task, so it has to be small.
+    """
+    asked = queries.select("query", "target", "point").toPandas()
+    names, own = asked["query"].to_numpy(np.int64), asked["point"].to_numpy(np.int64)[:, None]
+    targets = np.stack(asked["target"]).astype(np.float64) if len(asked) else np.zeros((0, 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, far = np.zeros((len(names), 0), np.int64), np.zeros((len(names), 0))
+        for batch in batches:
+            for at in range(0, len(batch) if len(names) else 0, BLOCK):
+                part = batch.slice(at, BLOCK)
+                near, apart = _nearest(targets, np.stack(part.column(1).to_numpy(zero_copy_only=False)).astype(np.float64), k + 1)
+                near = part.column(0).to_numpy()[near]
+                ids, far = np.hstack([ids, near]), np.hstack([far, np.where(near == own, np.inf, apart)])
+                order = np.argsort(far, axis=1)[:, :k]
+                ids, far = np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
+        known = np.isfinite(far)
+        yield pa.record_batch([pa.array(np.repeat(names, known.sum(1))), pa.array(ids[known]), pa.array(far[known])], names=["query", "point", "far"])
+
+    found = points.select("point", "vector").mapInArrow(run, "query long, point long, far double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy("far", "point"))
+    return found.withColumn("place", place).where(F.col("place") <= k).select("query", "point")
+
+
+def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int = 10, beam: int = 200, degree: int = 32, max_steps: int = 30) -> DataFrame:
+    """``query``, ``point`` and ``far`` for the nearest points that greedy search meets from each query's start.
+
+    ``starts`` holds ``query``, ``target`` (its vector) and ``point``, where it enters the graph: the query itself.  Each step
+    looks at the neighbours of the points in the beam, the ``beam`` nearest so far, until all of those have been looked at.
+    A point that leaves the beam can't return, as the beam only gets nearer, so nothing else is remembered.
 
-    ``starts`` holds ``query``, ``target`` (its vector) and ``point``, where it enters the graph.  Each step looks at the
-    neighbours of the points in the beam, until all of those have been looked at.  A point that leaves the beam
-    can't return, as the beam only gets nearer, so nothing else is remembered.
+    The more points there are, the more true neighbours a beam of one width misses.  So the ``k`` nearest of ``PROBES`` queries
+    are also sought among all points, and the search goes on with a beam twice as wide until it has ``RECALL`` of them.
     """
     around = stored(links(graph, degree).groupBy("point").agg(F.collect_list("other").alias("others")), "adjacent-points")  # twice ``degree`` at most
     targets = stored(starts.select("query", "target"), "targets")
+    true = stored(true_neighbours(points, starts.orderBy(F.xxhash64("query")).limit(PROBES), k), "true-neighbours")
+    wanted, rows = true.count(), points.count()
     place = F.row_number().over(Window.partitionBy("query").orderBy("far", "point"))
     held = stored(measured(starts.join(points.select("point", "vector"), "point")).withColumn("new", F.lit(True)), "beam")
-    for _ in range(max_steps):
-        ahead = held.where("new").select("query", "point")
-        if ahead.isEmpty():
-            break
-        reached = ahead.join(around, "point").select("query", F.explode("others").alias("point")).distinct()
-        unseen = reached.join(held.select("query", "point"), ["query", "point"], "left_anti")
-        added = measured(unseen.join(points.select("point", "vector"), "point").join(targets, "query")).withColumn("new", F.lit(True))
-        both = held.withColumn("new", F.lit(False)).unionByName(added)
-        held = stored(both.withColumn("place", place).where(F.col("place") <= beam).drop("place"), "beam")
-    return held.select("query", "point", "far")
+    while True:
+        for _ in range(max_steps):
+            ahead = held.where("new").select("query", "point")
+            if ahead.isEmpty():
+                break
+            reached = ahead.join(around, "point").select("query", F.explode("others").alias("point")).distinct()
+            unseen = reached.join(held.select("query", "point"), ["query", "point"], "left_anti")
+            added = measured(unseen.join(points.select("point", "vector"), "point").join(targets, "query")).withColumn("new", F.lit(True))
+            both = held.withColumn("new", F.lit(False)).unionByName(added)
+            held = stored(both.withColumn("place", place).where(F.col("place") <= beam).drop("place"), "beam")
+        found = true.join(held, ["query", "point"]).count()
+        logger.info("a beam of %d holds %d of %d true neighbours among %d points", beam, found, wanted, rows)
+        if found >= RECALL * wanted or beam >= rows:
+            return held.select("query", "point", "far")
+        beam, held = 2 * beam, held.withColumn("new", F.lit(True))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -174,7 +218,7 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: st
     graph = neighbour_graph(points)
     asked = vectors.where(queries).select(column(id_col).alias("query_id"), F.xxhash64(column(vector_col)).alias("same")).distinct()
     starts = asked.select("same").distinct().join(points, "same").select(F.col("same").alias("query"), F.col("vector").alias("target"), "point")
-    met = search_graph(graph, points, stored(starts, "queries"))
+    met = search_graph(graph, points, stored(starts, "queries"), k)
     near = met.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy("far", "point"))).where(F.col("place") <= k + 1)
     rows = near.join(points.select("point", "ids"), "point").select(F.col("query").alias("same"), "far", F.explode("ids").alias("id"))
     found = stored(rows.groupBy("same").agg(F.slice(F.array_sort(F.collect_list(F.struct("far", "id"))), 1, k + 1).alias("rows")), "nearest")
