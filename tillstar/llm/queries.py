@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tillstar.llm import find_on_executors
 from tillstar.llm.bpe import encode_documents
 from tillstar.llm.language_model import score_texts
+from tillstar.llm.languages import detect_languages, learn_languages
 from tillstar.llm.licences import licence_notices
 from tillstar.llm.neighbours import nearest_neighbours
 from tillstar.llm.packing import pack_documents
 from tillstar.llm.passages import repeated_passages
 from tillstar.llm.sampling import add_fingerprints, likeness, with_followers
+from tillstar.llm.search import best_documents
 from tillstar.llm.simhash import near_duplicate_groups
 from tillstar.llm.tables import stored
 from tillstar.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
@@ -107,3 +109,16 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings found for every embedding whose id is divisible by 100."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), "vec_id % 100 = 0", k=10)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from those whose id's CRC-32 is not divisible by 5."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.expr("crc32(cast(doc_id as string)) % 5 = 0"), F.lit(False))
+    found = detect_languages(docs, learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "certain")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
