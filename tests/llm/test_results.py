@@ -22,7 +22,7 @@ from tillstar.llm.packing import Packer
 from tillstar.llm.passages import remove_repeated_passages, repeated_passages
 from tillstar.llm.sampling import _signatures
 from tillstar.llm.text import slices
-from tillstar.llm.toxicity import ToxicityModel, score_toxicity
+from tillstar.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 
 PIECES = st.sampled_from(["the", "Ünï", "'s", "  ", "\n", " ", " ", " ", "é", "é", "ΑΣ ", "<|endoftext|>", "12", "!?", "\t", "\x01", "日本", "a", "\0", "x\x1cy"])
 
@@ -110,6 +110,30 @@ def test_passages_inside_lines_are_found_with_and_without_full_stops(spark):
     assert all(texts[r.doc_id][r.start:r.end].strip() in passages[r.first_id] for r in got)
 
 
+def test_short_text_between_repeated_passages_stays(spark):
+    words = [f"w{i}" for i in range(120)]  # invented words
+    first, second = (" ".join(words[i:i + 60]) + "." for i in (0, 60))
+    texts = [f"{first} {second}", f"{first} Not guilty. {second}", f"{first} Not guilty.\n\n{second} The end."]
+    got = [r.text for r in remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).orderBy("doc_id").collect()]
+    assert got[0] == texts[0] and "Not guilty." in got[1] and len(got[1]) < 90 and len(got[2]) < 90
+
+
+def test_texts_with_equal_polynomials_keep_their_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "".join("ab"[i.bit_count() % 2] for i in range(2048))  # and its mirror image have one polynomial modulo 2^64
+    texts = [text, text.translate(str.maketrans("ab", "ba"))]
+    got = [x.tolist() for x in encoder(path).encode(pa.array(texts))]
+    assert got == [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_toxic_texts_are_found_with_few_labels(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{n}.parquet") for n in ("documents", "labels"))
+    known = docs.join(labels, "doc_id")
+    found = score_toxicity(known.where("doc_id % 2 = 0"), learn_toxicity(known.where("doc_id % 2 = 1"))).join(labels, "doc_id")
+    caught, false = found.agg(F.sum(F.expr("int(score >= 0.3 and toxic = 1)")), F.sum(F.expr("int(score >= 0.3 and toxic = 0)"))).first()
+    assert caught >= 5 and false <= 2
+
+
 def test_agreement_of_fingerprints_is_generalised_jaccard():
     a, b = Counter({f"t{i}": 1 + i % 4 for i in range(300)}), Counter({f"t{i}": 1 + i % 3 for i in range(100, 400)})
     true = sum((a & b).values()) / sum((a | b).values())

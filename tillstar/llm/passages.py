@@ -30,7 +30,7 @@ UNIT = pa.schema([("number", pa.int32()), ("digest", pa.int64()), ("start", pa.i
 def _chosen(digests: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which words end a unit by their own hash: equal runs of words have the same ones, but for ``REACH`` words at each end."""
     rank = np.where(ends, np.uint64(0), digests | np.uint64(1))
-    padded = np.concatenate([np.full(REACH, 2 ** 64 - 1, np.uint64), rank, np.full(REACH, 2 ** 64 - 1, np.uint64)])
+    padded = np.concatenate([np.zeros(REACH, np.uint64), rank, np.full(REACH, 2 ** 64 - 1, np.uint64)])
     least = ~ends
     for i in range(REACH):
         least &= (rank < padded[i:i + len(rank)]) & (rank <= padded[REACH + 1 + i:REACH + 1 + i + len(rank)])
@@ -50,6 +50,8 @@ def _units(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.nd
     own = np.where(left < right, hashes.spans(left, right), np.uint64(2 ** 64 - 1))  # a word of mere punctuation ends nothing
     stops = np.union1d(stops, lasts[_chosen(own, ends)])
     stops = stops[stops > 0]
+    words = np.diff(np.searchsorted(firsts, np.concatenate([[0], stops])))
+    stops = stops[(words >= min_words) | np.isin(stops, offsets)]  # a shorter unit joins the next
     starts = np.concatenate([[0], stops[:-1]])
     words = np.diff(np.searchsorted(firsts, np.append(starts, len(data))))
     keep = words >= min_words
@@ -72,7 +74,7 @@ def text_units(docs: DataFrame, min_words: int = 3, id_col: str = "doc_id", text
 
     ``number`` counts a text's units, ``start`` and ``end`` are character offsets, and ``again`` says that the
     text has an earlier unit with this digest.  The digest ignores case, white space and punctuation.
-    Shorter units are left out, so a null or empty text has none.
+    Units of fewer than ``min_words`` words belong to the next one; at a text's end they are left out, so a null or empty text has none.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

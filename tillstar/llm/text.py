@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Bytes of text handled at a time; longer texts are handled alone.
 SLICE_BYTES = 2 << 20
@@ -18,6 +19,9 @@ IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 TO_LOWER = np.arange(256, dtype=np.uint8)
 TO_LOWER[65:91] += 32
 
+#: Bytes of the longest spans whose polynomials can be told apart.
+SHORT = 256
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -76,15 +80,22 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 class RollingHash:
-    """Polynomial 64-bit hash of any span of a byte array, by differences of one running sum."""
+    """64-bit hash of any span of a byte array: a polynomial by differences of one running sum, for spans up to ``SHORT`` bytes.
+
+    Some longer texts would share their polynomial whatever its base, so longer spans are hashed byte by byte.
+    """
 
     def __init__(self, data: np.ndarray):
+        self._data = np.ascontiguousarray(data)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_INVERSE, len(data)), out=self._sums[1:])
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal for equal bytes, wherever they stand."""
-        return mix((self._sums[ends] - self._sums[starts]) * _power(_BASE, len(self._sums))[starts])
+        out = mix((self._sums[ends] - self._sums[starts]) * _power(_BASE, len(self._sums))[starts])
+        for i in np.flatnonzero(ends - starts > SHORT).tolist():
+            out[i] = xxhash.xxh3_64_intdigest(self._data[starts[i]:ends[i]])
+        return out
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -22,6 +22,12 @@ LOOKALIKES = ("абвгеикмнопрстухѕіјԁԛԝαβεικνορτυ
 SUBSTITUTES = ("0134578@$", "oieastbas")
 #: Phrases in which a listed word is harmless.
 EXCEPTIONS = ("trash can", "trash bin", "class clown", "clown fish", "stupid question")
+#: Common insults, which enter the lexicon on less evidence than other words.
+INSULTS = ("clown", "disgusting", "dumb", "filthy", "garbage", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "vermin", "worthless")
+#: How far the evidence for an entry has to exceed the logarithm of the number of texts.
+EVIDENCE = 1.5
+#: Weight of an insult that the labelled texts don't have.
+UNSEEN = 3.0
 #: Lengths of the word beginnings that can become lexicon entries.
 LENGTHS = (4, 5, 6, 7)
 
@@ -127,12 +133,22 @@ def _spelled(code: int) -> str:
     return out
 
 
-def learn_toxicity(texts: DataFrame, label_col: str = "toxic", text_col: str = "text", min_texts: int = 8, max_words: int = 2000,
-                   exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
+def _coded(word: str) -> int:
+    code = 0
+    for letter in word:
+        code = code * 27 + ord(letter) - 96
+    return code
+
+
+def learn_toxicity(texts: DataFrame, label_col: str = "toxic", text_col: str = "text", max_words: int = 2000,
+                   exceptions: tuple[str, ...] = EXCEPTIONS,
+                   insults: tuple[str, ...] = INSULTS) -> ToxicityModel:
     """A lexicon and its curve from labelled texts (label 1 or 0, a bounded sample chosen by the caller).
 
-    Word beginnings that at least ``min_texts`` toxic texts use often, and clean texts seldom, become
-    entries, weighted by the log ratio of the two shares.  Of beginnings that extend each other only the
+    Word beginnings that toxic texts use often, and clean texts seldom, become entries, weighted by the log ratio of
+    the two shares less its standard error.  The evidence has to outweigh chance: the more texts, the more words, of which some occur in toxic texts only
+    by accident, so the log-likelihood ratio has to exceed ``EVIDENCE`` times the logarithm of the number of texts.  ``insults`` enter
+    without such evidence, unless clean texts use them too.  Of beginnings that extend each other only the
     most telling enters.  Without texts of both labels the lexicon is empty and every score is the
     share of toxic labels.  Texts with another label or none teach nothing.
     """
@@ -142,14 +158,22 @@ def learn_toxicity(texts: DataFrame, label_col: str = "toxic", text_col: str = "
     share = (toxic + 0.5) / (toxic + clean + 1)
     if not toxic or not clean:
         return ToxicityModel({}, exceptions, (float(np.log(share / (1 - share))), 0.0, 0.0))
-    ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    counted = _word_counts(texts, label_col, text_col).where(F.col("toxic") >= min_texts).withColumn("ratio", ratio).where("ratio > 2")
+    ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1)) - F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    listed = [w[:max(LENGTHS)] for w in insults]
+    texts_with, share = F.col("toxic") + F.col("clean"), toxic / (toxic + clean)
+    chance = F.col("toxic") * F.log(F.col("toxic") / (texts_with * share))  # and the same for clean texts, of which 0 add nothing
+    chance += F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (texts_with * (1 - share)))).otherwise(0.0)
+    counted = _word_counts(texts, label_col, text_col).where("toxic > 0").withColumn("ratio", ratio).where(((F.col("ratio") > 2) & (chance > EVIDENCE * np.log(toxic + clean))) |
+        ((F.col("ratio") > 1) & F.col("code").isin([_coded(w) for w in listed])))
     best = counted.orderBy(F.desc(F.col("toxic") * F.col("ratio")), F.col("code")).limit(max_words).collect()
     weights: dict[str, float] = {}
     for r in best:
         word = _spelled(r["code"])
         if not any(w.startswith(word) or word.startswith(w) for w in weights):
             weights[word] = r["ratio"]
+    for word in listed:
+        if not any(w.startswith(word) or word.startswith(w) for w in weights):
+            weights[word] = UNSEEN
     model = ToxicityModel(weights, exceptions)
     rows = _measured(texts.select(column(label_col).cast("int").alias("label"), column(text_col).alias("text")), model, "label", "text").collect()
     x = _features(np.array([r["weight"] for r in rows]), np.array([r["words"] for r in rows]))
