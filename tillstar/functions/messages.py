@@ -111,6 +111,8 @@ def _parse(text: str):
                 value, height = "0", 0
             open_values[-1].append(value)
             heights[-1] = max(heights[-1], height)
+    if len(heights) > 1:
+        raise ValueError("a bracket is never closed")
     return json.loads("".join("".join(v) for v in open_values) + text[at:], parse_int=_integer)
 
 

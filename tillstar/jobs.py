@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import messages as msg
 from tillstar.operators.incremental import conform_customers, slice_by_date, slice_by_text_date
-from tillstar.plans import baskets, customers, history, models, quality, sales
+from tillstar.plans import baskets, customers, history, mart, models, quality, sales
 from tillstar.plans.load import backfill_range as run_backfill
 from tillstar.plans.load import daily_load as run_daily_load
 from tillstar.plans.load import ingest_manifest as run_ingest
@@ -42,13 +42,13 @@ from tillstar.streaming.consumer import (
     start_minute_counts,
     valid_event_totals,
 )
+from tillstar.streaming.facts import fact_events, start_fact_load
 from tillstar.streaming.publish import messages_from_lines, parse_payload, publish_to_folder
 
 RUN_DATE = dt.date(2025, 10, 15)
 BACKFILL_FIRST, BACKFILL_LAST = dt.date(2025, 9, 1), dt.date(2025, 9, 30)
 #: First and last business day of the source; other dates are typing errors.
 TRADING_PERIOD = (dt.date(2025, 9, 1), dt.date(2026, 8, 31))
-MESSAGES_FILE = "transaction_messages.parquet"
 
 
 def _source(spark: SparkSession, folder: str) -> ParquetSource:
@@ -276,6 +276,14 @@ def anomalous_sales_days(spark: SparkSession, folder: str) -> DataFrame:
     return sales.anomalous_sales_days(*_ti(spark, folder))
 
 
+def sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide sales table, stored in a warehouse and read back."""
+    wh = Warehouse.fresh(spark)
+    wh.create()
+    wh.replace_table("sales_mart", mart.sales_mart(*_ti(spark, folder), *(_t(spark, folder, n) for n in ("customers", "products", "marketing_campaigns"))))
+    return wh.table("sales_mart")
+
+
 # -- customers -------------------------------------------------------------------------------
 
 def new_customers_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,7 +454,8 @@ def publish_transaction_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream(spark: SparkSession, folder: str):
     ensure_utc(spark)
-    return message_stream(spark, folder, MESSAGES_FILE), ConsumerPaths(run_folder(spark, "consumer"))
+    table = f"{folder.rstrip('/')}/{{transaction_messages}}.parquet"  # a pattern may name one file or a folder of parts, a plain path only a folder
+    return message_stream(spark, table), ConsumerPaths(run_folder(spark, "consumer"))
 
 
 def stream_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,6 +508,13 @@ def stream_product_counts(spark: SparkSession, folder: str) -> DataFrame:
     return summed_totals(spark, paths.counts, ["hour_start", "product_id"])
 
 
+def stream_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed events loaded into a fact table, each published message once; the table afterwards."""
+    stream, paths = _stream(spark, folder)
+    run_to_end(start_fact_load(stream, paths, available_now=True))
+    return fact_events(spark, paths.facts)
+
+
 def stream_publish_consume_check(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Publish a day's sales lines, consume them as a stream, and compare counts per event minute."""
     lines = sales.day_sales_lines(*_ti(spark, folder), run_date).withColumn("transaction_date", F.lit(run_date))

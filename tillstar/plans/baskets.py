@@ -175,7 +175,7 @@ def approx_top_products(items: DataFrame, share: float = 0.005, tracked: int = 2
     found = items.where(F.col("product_id").isNotNull()).agg(
         F.count(F.lit(1)).alias("lines"), F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top"))
     return found.select("lines", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("lines") * share).select(
-        F.col("t.item").alias("product_id"), (F.col("t.count") - F.ceil(F.col("lines") * error)).cast("long").alias("est_lines"))
+        F.col("t.item").alias("product_id"), (F.col("t.count") - F.floor(F.col("lines") * error)).cast("long").alias("est_lines"))
 
 
 def approx_line_value_quantiles(items: DataFrame, products: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -188,6 +188,14 @@ class Warehouse:
         blocks = self.touched_blocks(table, rows)
         self.publish_versions({table: self.write_version(table, rows, blocks)}, drop_others=True)
 
+    def replace_table(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the content of ``table``, a table beside the star schema; readers see the old rows until all new ones are written."""
+        path = self._new_version(table)
+        rows.write.parquet(path)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(rows.schema)}) USING parquet LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+
     # -- load log -----------------------------------------------------------------------------
 
     def _read_log(self) -> set[tuple[dt.date, str]]:

@@ -100,6 +100,10 @@ class ConsumerPaths:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
+    @property
+    def facts(self) -> str:
+        return f"{self.root}/facts"
+
     @property
     def report(self) -> str:
         return f"{self.root}/report"
