@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 
 #: Bytes of text handled at a time; longer texts are handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 
 #: True for the bytes that separate words: space and 0x09 to 0x0D.
 IS_SPACE = np.zeros(256, bool)
