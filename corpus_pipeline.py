@@ -12,17 +12,21 @@ from tillstar.llm.packing import pack_documents
 from tillstar.llm.passages import remove_repeated_passages
 from tillstar.llm.queries import TOXIC, tokenizer_file, toxicity_model
 from tillstar.llm.simhash import drop_near_duplicates
-from tillstar.llm.tables import numbered, stored
+from tillstar.llm.tables import fresh, stored
 from tillstar.llm.toxicity import score_toxicity
 from tillstar.session import maybe_broadcast
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows whose toxicity score is under ``TOXIC``, by a model learnt from the folder's labels."""
-    rows, row = numbered(docs, "numbered-documents")
-    scores = score_toxicity(rows, toxicity_model(spark, folder), id_col=row)
-    toxic = stored(scores.where(F.col("score") >= TOXIC).select(row), "toxic-documents")
-    return rows.join(maybe_broadcast(toxic), row, "left_anti").drop(row)
+    """The rows whose toxicity score is under ``TOXIC``, by a model learnt from the folder's labels.
+
+    Equal texts score alike, so toxic ones are known by a digest of their text.  Null and empty texts stay.
+    """
+    digest = fresh(docs, "digest")
+    rows = docs.withColumn(digest, F.md5("text"))
+    scores = score_toxicity(rows, toxicity_model(spark, folder), id_col=digest)
+    toxic = stored(scores.where(F.col("score") >= TOXIC).select(digest).distinct(), "toxic-texts")
+    return rows.join(maybe_broadcast(toxic), digest, "left_anti").drop(digest)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
