@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import messages as msg
 from tillstar.operators.incremental import conform_customers, slice_by_date, slice_by_text_date
-from tillstar.plans import baskets, customers, history, mart, models, quality, sales
+from tillstar.plans import baskets, customers, history, mart, models, periods, quality, sales
 from tillstar.plans.load import backfill_range as run_backfill
 from tillstar.plans.load import daily_load as run_daily_load
 from tillstar.plans.load import ingest_manifest as run_ingest
@@ -43,6 +43,7 @@ from tillstar.streaming.consumer import (
     valid_event_totals,
 )
 from tillstar.streaming.facts import fact_events, start_fact_load
+from tillstar.streaming.sessions import buying_sessions, start_buying_sessions
 from tillstar.streaming.publish import messages_from_lines, parse_payload, publish_to_folder
 
 RUN_DATE = dt.date(2025, 10, 15)
@@ -284,6 +285,13 @@ def sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     return wh.table("sales_mart")
 
 
+def period_buyer_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines, buyers and usual line prices while each campaign ran, from daily summaries that are stored first."""
+    summaries = run_folder(spark, "summaries")
+    periods.store_summaries(sales.all_sales_lines(*_ti(spark, folder)), summaries)
+    return periods.period_estimates(periods.daily_summaries(spark, summaries), _t(spark, folder, "marketing_campaigns"), "campaign_id")
+
+
 # -- customers -------------------------------------------------------------------------------
 
 def new_customers_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,6 +523,13 @@ def stream_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     return fact_events(spark, paths.facts)
 
 
+def stream_buying_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's purchases on the stream in sessions, separated by pauses of five minutes or more."""
+    stream, paths = _stream(spark, folder)
+    run_to_end([start_buying_sessions(stream, paths, available_now=True)])
+    return buying_sessions(spark, paths)
+
+
 def stream_publish_consume_check(spark: SparkSession, folder: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Publish a day's sales lines, consume them as a stream, and compare counts per event minute."""
     lines = sales.day_sales_lines(*_ti(spark, folder), run_date).withColumn("transaction_date", F.lit(run_date))

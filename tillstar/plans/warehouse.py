@@ -59,6 +59,8 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        #: True where this run created the folder, and so may delete files in it.
+        self.made_here = False
         self._log: set[tuple[dt.date, str]] | None = None
         #: Bytes of each staged table, observed while staging in this process.
         self.staged_bytes: dict[str, int] = {}
@@ -72,7 +74,9 @@ class Warehouse:
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
         """A new, empty warehouse in its own database below the shared folder."""
         folder = run_folder(spark, label)
-        return cls(spark, f"tillstar_{uuid.uuid4().hex[:12]}", folder)
+        wh = cls(spark, f"tillstar_{uuid.uuid4().hex[:12]}", folder)
+        wh.made_here = True
+        return wh
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -196,6 +200,14 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
+    def replace_partitions(self, table: str, rows: DataFrame, column: str, values: list) -> None:
+        """Make ``rows`` the content of the partitions ``values`` of ``column``; the others stay as they are."""
+        path = self._new_version(table)
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        for v in values:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({column} = '{v}') SET LOCATION '{path}/{column}={v}'")
+        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+
     # -- load log -----------------------------------------------------------------------------
 
     def _read_log(self) -> set[tuple[dt.date, str]]:

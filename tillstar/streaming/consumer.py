@@ -104,6 +104,10 @@ class ConsumerPaths:
     def facts(self) -> str:
         return f"{self.root}/facts"
 
+    @property
+    def sessions(self) -> str:
+        return f"{self.root}/sessions"
+
     @property
     def report(self) -> str:
         return f"{self.root}/report"

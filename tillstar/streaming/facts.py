@@ -19,30 +19,45 @@ FACT_EVENTS = ("message_id string, transaction_id bigint, customer_id bigint, pr
 NO_DAY = "0001-01-01"
 
 
-def fact_events(spark: SparkSession, folder: str, days: list | None = None) -> DataFrame:
-    """The stored fact rows, or those of ``days`` alone, of which only the folders are opened."""
-    reader = spark.read.schema(FACT_EVENTS).option("basePath", folder)
-    if days is None:
+def read_slots(spark: SparkSession, folder: str, schema: str, slot: str, values: list | None = None) -> DataFrame:
+    """The rows stored in ``folder`` by the column ``slot``, or those of ``values`` alone, of which only the folders are opened."""
+    reader = spark.read.schema(schema).option("basePath", folder)
+    if values is None:
         return reader.parquet(folder)
-    names = ",".join([NO_DAY, *map(str, days)])
-    return reader.parquet(f"{folder}/transaction_date={{{names}}}")
+    names = ",".join([NO_DAY, *map(str, values)])
+    return reader.parquet(f"{folder}/{slot}={{{names}}}")
 
 
-def append_events(decoded: DataFrame, folder: str) -> None:
-    """Append the valid events of ``decoded`` whose messages ``folder`` doesn't hold yet, each once.
+def append_once(events: DataFrame, folder: str, schema: str, slot: str) -> list:
+    """Append the rows of ``events`` whose message_id ``folder`` doesn't hold yet, and return the values of ``slot`` they were looked for in.
 
-    Safe to repeat: what an interrupted run stored is found again and not stored twice.
+    ``events`` has each message once, and ``slot`` is the same in all deliveries of a message.  Safe to repeat: what an
+    interrupted run stored is found again and not stored twice.
     """
-    spark = decoded.sparkSession
+    values = [r[0] for r in events.select(slot).distinct().collect()]
+    if values:
+        known = read_slots(events.sparkSession, folder, schema, slot, values).select(slot, "message_id")
+        new = events.join(known, [slot, "message_id"], "left_anti")
+        new.hint("rebalance", slot).write.mode("append").partitionBy(slot).parquet(folder)
+    return values
+
+
+def create_slots(spark: SparkSession, folder: str, schema: str, slot: str) -> None:
+    """Create ``folder`` with an empty slot, if it is missing."""
+    spark.createDataFrame([], schema).drop(slot).write.mode("ignore").parquet(f"{folder}/{slot}={NO_DAY}")
+
+
+def fact_events(spark: SparkSession, folder: str, days: list | None = None) -> DataFrame:
+    """The stored fact rows, or those of ``days`` alone."""
+    return read_slots(spark, folder, FACT_EVENTS, "transaction_date", days)
+
+
+def append_events(decoded: DataFrame, folder: str) -> None:
+    """Append the valid events of ``decoded`` whose messages ``folder`` doesn't hold yet, each once."""
     events = decoded.where("valid").dropDuplicates(["message_id"]).select(
         "message_id", "transaction_id", "customer_id", "product_id", "quantity", F.col("price").alias("total_price"),
-        F.to_date("event_ts").alias("transaction_date"))
-    events = events.persist()
-    days = [r[0] for r in events.select("transaction_date").distinct().collect()]
-    if days:
-        known = fact_events(spark, folder, days).select("transaction_date", "message_id")
-        new = events.join(known, ["transaction_date", "message_id"], "left_anti")
-        new.hint("rebalance", "transaction_date").write.mode("append").partitionBy("transaction_date").parquet(folder)
+        F.to_date("event_ts").alias("transaction_date")).persist()
+    append_once(events, folder, FACT_EVENTS, "transaction_date")
     events.unpersist()
 
 
@@ -53,7 +68,7 @@ def start_fact_load(deliveries: DataFrame, paths: ConsumerPaths, available_now:
     input is decoded first, then loaded.  Each query resumes from its checkpoint after a stop.
     """
     spark = deliveries.sparkSession
-    spark.createDataFrame([], FACT_EVENTS).drop("transaction_date").write.mode("ignore").parquet(f"{paths.facts}/transaction_date={NO_DAY}")
+    create_slots(spark, paths.facts, FACT_EVENTS, "transaction_date")
     decoder = start_decoder(deliveries, paths, available_now, interval)
     if available_now:
         run_to_end([decoder])
