@@ -108,6 +108,10 @@ class ConsumerPaths:
     def sessions(self) -> str:
         return f"{self.root}/sessions"
 
+    @property
+    def losses(self) -> str:
+        return f"{self.root}/losses"
+
     @property
     def report(self) -> str:
         return f"{self.root}/report"
