@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from tillstar.llm import find_on_executors, simhash
 from tillstar.llm.chunks import encoder
 from tillstar.llm.language_model import score_texts
-from tillstar.llm.licences import licence_notices
+from tillstar.llm.licences import NOTICES, licence_notices
 from tillstar.llm.neighbours import nearest_neighbours, neighbour_graph, search_graph
 from tillstar.llm.packing import Packer
 from tillstar.llm.passages import remove_repeated_passages, repeated_passages
@@ -160,9 +161,24 @@ def test_disguised_words_match_and_exceptions_do_not(spark):
 
 
 def test_licence_notices_are_found_despite_small_changes(spark):
-    texts = ["intro\nReleased under the MIT license", "Licensed under the Apache License, version 2.0!", "released the hounds under the bridge"]
+    texts = ["intro\nReleased under the MIT license", "Licensed under the Apache License, version 2.0!", "released the hounds under the bridge",
+             "Released under the MIT License.\n" * 3]
     got = licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert {(r.doc_id, r.line, r.licence) for r in got.collect()} == {(0, 2, "MIT"), (1, 1, "Apache-2.0")}
+    assert sorted((r.doc_id, r.line, r.licence) for r in got.collect()) == [(0, 2, "MIT"), (1, 1, "Apache-2.0"), (3, 1, "MIT"), (3, 2, "MIT"), (3, 3, "MIT")]
+
+
+@pytest.mark.parametrize("width", [40, 80, 100_000])
+def test_whole_licence_texts_are_found_however_wrapped(spark, width):
+    """Each notice stands in made-up prose of the same common words, with its holder's name filled in and a word changed."""
+    prose = "The rest of the story is told in the second part of the book, and the end of it is in the hands of the reader. "
+    whole = [(name, " ".join(text.split())) for name, text in NOTICES]
+    changed = [t.replace("the copyright holder nor", "Example Works Ltd nor").replace("this program.", "this tool.") for _, t in whole]
+    texts = ["\n".join(textwrap.wrap(prose * 3 + t + " " + prose * 3, width, break_on_hyphens=False, break_long_words=False)) for t in changed]
+    got = licence_notices(spark.createDataFrame([*enumerate(texts), (99, prose * 50)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(i, name) for i, (name, _) in enumerate(whole)]
+    for r in got:
+        passage = " ".join(texts[r.doc_id].split("\n")[r.line - 1:r.last_line])
+        assert changed[r.doc_id] in passage and len(passage) <= len(changed[r.doc_id]) + max(2 * width, 200)
 
 
 def test_most_true_neighbours_are_found(spark, data_root):
