@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import same_rows
 from tillstar.plans.load import backfill_range, daily_load
@@ -80,7 +81,7 @@ CASES = {
         D(2025, 9, 3)),
     "refused_before_a_key_in_another_block": (
         BASE_CUSTOMERS + [(1, "Ann", "x@example.com", "Oslo", "09/03/2025"),
-                          (5_000_000, "Eve", "eve@example.com", "Bern", "09/04/2025")],
+                          (500_000_000, "Eve", "eve@example.com", "Bern", "09/04/2025")],
         BASE_PRODUCTS, BASE_TRANSACTIONS, D(2025, 9, 3)),
     "repeated_product_key": (BASE_CUSTOMERS, BASE_PRODUCTS + [(11, "ink", "office", 3.5)], BASE_TRANSACTIONS,
                              D(2025, 9, 2)),
@@ -127,3 +128,23 @@ def test_equals_daily_replay_after_earlier_loads(spark, tmp_path, case):
         daily_load(spark, src, wh, D(2025, 9, 1))
     # keys stored before the backfill: updated by single rows, refused when they arrive twice
     _both(spark, folder, D(2025, 9, 2), D(2025, 9, 4), daily, once)
+
+
+def test_items_are_read_once(spark, small):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(price):
+        read.add(1)
+        return price
+
+    class CountingSource(ParquetSource):
+        def read(self, name):
+            df = super().read(name)
+            return df.withColumn("price", counted("price")) if name == "transaction_items" else df
+
+    first, last = D(2025, 9, 1), D(2025, 9, 10)
+    backfill_one_pass(spark, CountingSource(spark, small), Warehouse.fresh(spark), first, last)
+    source = ParquetSource(spark, small)
+    ids = source.read("transactions").where(F.col("transaction_date").between(first, last)).agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    assert 0 < read.value <= source.read("transaction_items").where(F.col("transaction_id").between(*ids)).count()

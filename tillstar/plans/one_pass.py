@@ -46,7 +46,7 @@ from tillstar.operators.upsert import AmbiguousMergeError
 from tillstar.plans.load import BackfillResult, backfill_range, plan_blocks, upsert_dimensions
 from tillstar.plans.warehouse import Warehouse
 from tillstar.schemas import DEFAULT_MANIFEST, DIMENSIONS, Dimension, ManifestEntry
-from tillstar.session import ensure_utc, is_small, run_concurrently
+from tillstar.session import ensure_utc, is_small, run_concurrently, run_folder
 from tillstar.sources.staging import stage_table
 from tillstar.sources.tables import Source
 
@@ -229,6 +229,9 @@ def backfill_one_pass(spark: SparkSession, source: Source, warehouse: Warehouse,
         candidates = sales_lines(txns, whole["transaction_items"], extra=(DAY,), small=small,
                                  id_bounds=(lo, hi)).withColumnRenamed("price", "total_price").select(
             *FACT_COLUMNS, F.col(DAY).alias("load_date"))
+        lines = run_folder(spark, "range-lines")  # read several times below, while the items are read once
+        candidates.write.parquet(lines)
+        candidates = spark.read.schema(candidates.schema).parquet(lines)
         rows = first_landing_fact_rows(candidates, warehouse.table("fact_sales"), small, (lo, hi))
         # range partitions on (day, receipt) give each writer one or two day folders, a hot day split
         rows.repartitionByRange("load_date", "transaction_id").select(*FACT_COLUMNS, "load_date").write.insertInto(

@@ -3,8 +3,8 @@
 ``fact_sales`` is append-only and stored in one folder per load day
 (``load_date`` partition), so the day an interrupted run left half-written
 can be replaced exactly and a day's rows can be pruned by the scan.
-Dimensions are stored in key blocks (``key_block = floor(key / 2^20)``, a
-partition per block with its own catalog location).  An upsert reads, merges
+Dimensions are stored in key blocks (runs of 2^26 neighbouring keys, dealt in
+turn over at most 4096 partitions, each with its own catalog location).  An upsert reads, merges
 and rewrites only the blocks its source keys fall in: the merged blocks are
 written to a new version folder and each touched partition is pointed at it
 with ``ALTER TABLE ... PARTITION ... SET LOCATION``.  Receipt and customer
@@ -35,8 +35,10 @@ from tillstar.session import run_folder
 from tillstar.sources.staging import staged_run_date
 
 FACT_COLUMNS = tuple(FACT_SALES.fieldNames())
-#: Keys per dimension block.
-BLOCK_KEYS = 1 << 20
+#: Neighbouring keys that share a dimension block.
+BLOCK_KEYS = 1 << 26
+#: Blocks of a dimension at most, however many or widely spaced its keys are.
+MAX_BLOCKS = 4096
 
 
 #: The block that holds every row with a NULL key.
@@ -45,7 +47,7 @@ NULL_KEY_BLOCK = -1
 
 def key_block(key: str):
     """The block of a dimension key; NULL keys share :data:`NULL_KEY_BLOCK`."""
-    return F.coalesce(F.floor(F.col(key) / F.lit(BLOCK_KEYS)), F.lit(NULL_KEY_BLOCK)).cast("long")
+    return F.coalesce(F.pmod(F.floor(F.col(key) / F.lit(BLOCK_KEYS)), F.lit(MAX_BLOCKS)), F.lit(NULL_KEY_BLOCK)).cast("long")
 
 
 def _ddl(schema: StructType) -> str:
@@ -168,23 +170,34 @@ class Warehouse:
     def write_version(self, table: str, rows: DataFrame, blocks: list[int]) -> tuple[str, list[int]]:
         """Write ``rows`` (the full content of ``blocks``) as new, not yet current, block versions."""
         path = self._new_version(table)
-        rows.withColumn("key_block", key_block(_DIMS[table].key)).write.partitionBy("key_block").parquet(path)
+        rows = rows.withColumn("key_block", key_block(_DIMS[table].key))
+        if len(blocks) > 8:  # else each task would write a file into each block
+            rows = rows.hint("rebalance", "key_block")
+        rows.write.partitionBy("key_block").parquet(path)
         return path, blocks
 
+    def _point(self, table: str, column: str, folders: dict) -> set[str]:
+        """Point the partition of each value of ``column`` at its folder, all new ones in one statement; the values there were before."""
+        before = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
+        places = {v: f"PARTITION ({column} = '{v}')" for v in folders}
+        for v in folders:
+            if str(v) in before:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} {places[v]} SET LOCATION '{folders[v]}'")
+        if new := [f"{places[v]} LOCATION '{folders[v]}'" for v in folders if str(v) not in before]:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {' '.join(new)}")
+        return before
+
+    def _drop(self, table: str, column: str, values: list) -> None:
+        """Take partitions out of a table; their files stay."""
+        if values:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS " + ", ".join(f"PARTITION ({column} = '{v}')" for v in values))
+
     def publish_versions(self, versions: dict[str, tuple[str, list[int]]], drop_others: bool = False) -> None:
         """Point each touched block of each dimension at its newly written version."""
         for table, (path, blocks) in versions.items():
-            existing = {int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
-            for b in blocks:
-                spec = f"PARTITION (key_block = {b})"
-                where = f"LOCATION '{path}/key_block={b}'"
-                if b in existing:
-                    self.spark.sql(f"ALTER TABLE {self.name(table)} {spec} SET {where}")
-                else:
-                    self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {spec} {where}")
+            existing = self._point(table, "key_block", {b: f"{path}/key_block={b}" for b in blocks})
             if drop_others:
-                for b in existing - set(blocks):
-                    self.spark.sql(f"ALTER TABLE {self.name(table)} DROP PARTITION (key_block = {b})")
+                self._drop(table, "key_block", sorted(existing - {str(b) for b in blocks}))
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def replace_dimension(self, table: str, rows: DataFrame) -> None:
@@ -201,11 +214,15 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: list) -> None:
-        """Make ``rows`` the content of the partitions ``values`` of ``column``; the others stay as they are."""
+        """Make ``rows`` the content of the partitions ``values`` of ``column``, new ones included; the others stay as they are.
+
+        All rows are written before any partition is changed.  Partitions left without rows are taken out of the table.
+        """
         path = self._new_version(table)
         rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-        for v in values:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({column} = '{v}') SET LOCATION '{path}/{column}={v}'")
+        filled = {r[0] for r in self.spark.read.schema(rows.schema).parquet(path).select(column).distinct().collect()}
+        self._point(table, column, {v: f"{path}/{column}={v}" for v in values if v in filled})
+        self._drop(table, column, [v for v in values if v not in filled])
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     # -- load log -----------------------------------------------------------------------------
