@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import messages as msg
 from tillstar.operators.incremental import conform_customers, slice_by_date, slice_by_text_date
-from tillstar.plans import baskets, customers, history, mart, models, periods, quality, sales
+from tillstar.plans import baskets, channels, customers, history, mart, models, periods, quality, sales
 from tillstar.plans.load import backfill_range as run_backfill
 from tillstar.plans.load import daily_load as run_daily_load
 from tillstar.plans.load import ingest_manifest as run_ingest
@@ -333,6 +333,11 @@ def daily_revenue_forecast(spark: SparkSession, folder: str, period: tuple[dt.da
     return models.daily_revenue_forecast(*_ti(spark, folder), period=period)
 
 
+def channel_revenue_effects(spark: SparkSession, folder: str, period: tuple[dt.date, dt.date] = TRADING_PERIOD) -> DataFrame:
+    """Daily revenue that one more running campaign of each channel brings."""
+    return channels.channel_revenue_effects(*_ti(spark, folder), _t(spark, folder, "marketing_campaigns"), period)
+
+
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return models.product_recommendations(*_ti(spark, folder))
 
