@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import messages as msg
 from tillstar.operators.incremental import conform_customers, slice_by_date, slice_by_text_date
-from tillstar.plans import baskets, channels, customers, history, mart, models, periods, quality, sales
+from tillstar.plans import baskets, channels, customers, history, mart, models, orders, periods, quality, sales
 from tillstar.plans.load import backfill_range as run_backfill
 from tillstar.plans.load import daily_load as run_daily_load
 from tillstar.plans.load import ingest_manifest as run_ingest
@@ -338,6 +338,11 @@ def channel_revenue_effects(spark: SparkSession, folder: str, period: tuple[dt.d
     return channels.channel_revenue_effects(*_ti(spark, folder), _t(spark, folder, "marketing_campaigns"), period)
 
 
+def order_quantities(spark: SparkSession, folder: str, start: dt.date = dt.date(2026, 8, 1)) -> DataFrame:
+    """Units of each product to order for the week from ``start``."""
+    return orders.order_quantities(*_ti(spark, folder), _t(spark, folder, "products"), start)
+
+
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return models.product_recommendations(*_ti(spark, folder))
 
