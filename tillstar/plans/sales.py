@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import normalise_label
 from tillstar.operators.incremental import all_sales_lines, sales_lines, slice_by_date
 from tillstar.operators.ordered import running_sum
-from tillstar.session import maybe_broadcast
+from tillstar.session import maybe_broadcast, shared_root
 
 
 def daily_figures(transactions: DataFrame, items: DataFrame) -> DataFrame:
@@ -115,32 +115,43 @@ def _campaign_days(campaigns: DataFrame, open_until: dt.date) -> DataFrame:
     return valid.select("campaign_id", "channel", F.explode(F.sequence(start, end)).alias("day"))
 
 
+def _sales_by_day_and_previous(lines: DataFrame) -> DataFrame:
+    """Lines, revenue and receipts per day (``day``) and the day before it that the same receipts also carry (``previous``, mostly NULL)."""
+    per_receipt = lines.groupBy("transaction_id", "transaction_date").agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
+    previous = F.lag("transaction_date").over(Window.partitionBy("transaction_id").orderBy("transaction_date"))
+    return per_receipt.select(F.col("transaction_date").alias("day"), previous.alias("previous"), "lines", "revenue").groupBy("day", "previous").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("receipts"))
+
+
 def campaign_period_sales(transactions: DataFrame, items: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Sales made while each campaign ran: lines, receipts and revenue per campaign.
 
     A campaign runs from start_date to end_date inclusive, an open one to the
-    last sales day.  Lines are first reduced to one row per (day, receipt),
-    then matched to the days each campaign runs with an equi-join, so no line
-    is compared with every campaign.  Open campaigns are expanded up to the
-    latest transaction date, a cheap bound no sales line lies beyond.
+    last sales day.  Sales are first reduced to days, so no line or receipt is
+    matched with the campaigns that ran: what follows has at most a row per pair
+    of days and per campaign.  A receipt stored under several dates counts once in
+    a campaign: on the first of its days there, the one whose previous day lies
+    before the campaign's start.
     """
     lines = all_sales_lines(transactions, items).where(F.col("transaction_date").isNotNull())
-    per_receipt = lines.groupBy("transaction_date", "transaction_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("revenue"))
-    last = transactions.agg(F.max("transaction_date")).first()[0]
-    channel = normalise_label(F.col("channel")).alias("channel")
-    camps = campaigns.select("campaign_id", "start_date", "end_date", channel)
-    days = _campaign_days(camps, last) if last is not None else camps.limit(0).select(
-        "campaign_id", "channel", F.col("start_date").alias("day"))
-    hits = per_receipt.join(maybe_broadcast(days.select("campaign_id", "day")),
-                            per_receipt["transaction_date"] == F.col("day"))
-    per_campaign = hits.groupBy("campaign_id").agg(
-        F.sum("lines").alias("lines"), F.count_distinct("transaction_id").alias("receipts"),
-        F.sum("revenue").alias("revenue"))
-    valid_len = F.when(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                       & (F.col("end_date") >= F.col("start_date")),
-                       F.datediff("end_date", "start_date") + 1)
-    return camps.join(per_campaign, "campaign_id", "left").select(
+    shared_root(lines.sparkSession)
+    daily = _sales_by_day_and_previous(lines).checkpoint()
+    totals = daily.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("lines", "revenue", "receipts")])
+    camps = campaigns.select("campaign_id", "start_date", "end_date", normalise_label(F.col("channel")).alias("channel"),
+                             F.coalesce("end_date", F.lit(dt.date.max)).alias("until"))
+    periods = camps.where(F.col("until") >= F.col("start_date")).select("start_date", "until").distinct()
+    starts = periods.groupBy("start_date").agg(F.max("until").alias("until"))
+    since = starts.join(totals, F.col("day").between(F.col("start_date"), F.col("until"))).drop("until")
+    again = daily.where("previous is not null").select("day", F.col("previous").alias("at"), F.col("receipts").alias("repeated"))
+    later = Window.partitionBy("day").orderBy(F.col("at").desc())
+    counted = since.withColumn("at", F.col("start_date")).unionByName(again, allowMissingColumns=True).withColumn(
+        "receipts", F.col("receipts") - F.coalesce(F.sum("repeated").over(later), F.lit(0))).where("start_date is not null")
+    so_far = Window.partitionBy("start_date").orderBy("day")
+    sums = counted.select("start_date", "day", "lines", "revenue", "receipts").unionByName(
+        periods.select("start_date", F.col("until").alias("day"), "until"), allowMissingColumns=True).select(
+        "start_date", "until", *[F.sum(c).over(so_far).alias(c) for c in ("lines", "revenue", "receipts")]).where("until is not null")
+    valid_len = F.when(F.col("end_date") >= F.col("start_date"), F.datediff("end_date", "start_date") + 1)
+    return camps.join(sums, ["start_date", "until"], "left").select(
         "campaign_id", "channel", valid_len.cast("int").alias("days"),
         F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
         F.coalesce("receipts", F.lit(0)).cast("long").alias("receipts"),
