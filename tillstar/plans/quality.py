@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tillstar.functions.dates import parse_month_first_date
 from tillstar.operators.ordered import prefix_max_before
 from tillstar.schemas import SOURCES
+from tillstar.session import maybe_broadcast, shared_root
 from tillstar.sources.tables import schema_problems
 
 
@@ -64,17 +65,21 @@ def transactions_without_items(transactions: DataFrame, items: DataFrame) -> Dat
 
 
 def conflicting_transaction_dates(transactions: DataFrame) -> DataFrame:
-    """Receipt ids stored more than once, with the dates they carry and whether they conflict."""
-    t = transactions.where(F.col("transaction_id").isNotNull())
-    g = t.groupBy("transaction_id").agg(
+    """Receipt ids stored more than once, with the dates they carry and whether they conflict.
+
+    Ids are counted alone first, so that tasks hold dates and customers of repeated ids only.
+    """
+    t = transactions.where(F.col("transaction_id").isNotNull()).select("transaction_id", "transaction_date", "customer_id")
+    shared_root(t.sparkSession)
+    repeated = t.groupBy("transaction_id").count().where("count >= 2").select("transaction_id").checkpoint()
+    g = t.join(maybe_broadcast(repeated), "transaction_id", "left_semi").groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("transaction_date").alias("distinct_dates"),
         F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"),
-        F.count_distinct("customer_id").alias("_customers"),
-        F.max(F.col("customer_id").isNull().cast("int")).alias("_null_customer"))
-    return g.where(F.col("copies") >= 2).select(
-        "transaction_id", "copies", "distinct_dates", "first_date", "last_date",
-        ((F.col("distinct_dates") > 1) | (F.col("_customers") + F.col("_null_customer") > 1)).alias("conflict"))
+        F.min("customer_id").alias("_least"), F.max("customer_id").alias("_greatest"), F.count("customer_id").alias("_known"))
+    customers_differ = F.when(F.col("_known") == 0, False).otherwise((F.col("_known") < F.col("copies")) | (F.col("_least") != F.col("_greatest")))
+    return g.select("transaction_id", "copies", "distinct_dates", "first_date", "last_date",
+                    ((F.col("distinct_dates") > 1) | customers_differ).alias("conflict"))
 
 
 def late_entered_receipts(transactions: DataFrame) -> DataFrame:
