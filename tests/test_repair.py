@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.plans import warehouse
 from tillstar.plans.load import upsert_dimensions
-from tillstar.plans.repair import dated_fact_rows, repair_fact_sales
+from tillstar.plans.repair import dated_fact_rows, day_digests, repair_fact_sales
 from tillstar.plans.warehouse import Warehouse
 from tillstar.schemas import SOURCES
 
@@ -33,6 +33,14 @@ def test_changed_days_are_replaced_and_others_left_alone(spark):
     assert repair_fact_sales(wh, receipts, items) == []
 
 
+def test_days_are_compared_without_shuffling_their_rows(spark):
+    days = {1: [(1, None), (2, 3), (2, 3)], 2: [(2, 3), (1, None), (2, 3)], 3: [(None, 1), (2, 3), (2, 3)], 4: [(1, None), (2, 3)], 5: [(1, None), (1, None), (2, 3)]}
+    digests = day_digests(spark.createDataFrame([(d, *r) for d, rows in days.items() for r in rows], "day int, a long, b long"), "day")
+    assert "hashpartitioning(day" in (plan := digests._jdf.queryExecution().executedPlan().toString()) and plan.count("Exchange") == 1
+    found = {r.day: r.digest for r in digests.collect()}
+    assert found[1] == found[2] and len(set(found.values())) == 4
+
+
 def test_widely_spaced_keys_share_few_blocks(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_BLOCKS", 10)
     wh = Warehouse.fresh(spark)
