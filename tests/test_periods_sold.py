@@ -24,3 +24,5 @@ def test_campaigns_are_matched_with_days_and_count_each_receipt_once(spark):
         days = (end - start).days + 1 if start and end and end >= start else None
         wanted[i] = ("sms", days, len(lines), len({r for r, _ in lines}), sum(p or 0.0 for _, p in lines))
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == wanted
+    unsold = campaign_period_sales(frames[0], frames[1].limit(0), frames[2]).collect()
+    assert {r[0]: tuple(r[1:]) for r in unsold} == {i: (channel, days, 0, 0, 0.0) for i, (channel, days, *_) in wanted.items()}

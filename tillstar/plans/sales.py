@@ -141,7 +141,9 @@ def campaign_period_sales(transactions: DataFrame, items: DataFrame, campaigns:
                              F.coalesce("end_date", F.lit(dt.date.max)).alias("until"))
     periods = camps.where(F.col("until") >= F.col("start_date")).select("start_date", "until").distinct()
     starts = periods.groupBy("start_date").agg(F.max("until").alias("until"))
-    since = starts.join(totals, F.col("day").between(F.col("start_date"), F.col("until"))).drop("until")
+    first, last = map(F.lit, daily.agg(F.min("day"), F.max("day")).first())
+    begin, end = F.greatest("start_date", first), F.least("until", last)
+    since = starts.where(last.isNotNull() & (begin <= end)).select("start_date", F.explode(F.sequence(begin, end)).alias("day")).join(totals, "day")
     again = daily.where("previous is not null").select("day", F.col("previous").alias("at"), F.col("receipts").alias("repeated"))
     later = Window.partitionBy("day").orderBy(F.col("at").desc())
     counted = since.withColumn("at", F.col("start_date")).unionByName(again, allowMissingColumns=True).withColumn(
