@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillstar.llm import find_on_executors, simhash
+from tillstar.llm import find_on_executors, neighbours, simhash
 from tillstar.llm.chunks import encoder
 from tillstar.llm.language_model import score_texts
 from tillstar.llm.licences import NOTICES, licence_notices
@@ -197,3 +197,20 @@ def test_search_widens_a_beam_that_misses_neighbours(spark):
     found = {(r["query"], r.point) for r in search_graph(neighbour_graph(points, degree=6, trees=1, rounds=0), points, starts, beam=11, degree=6).collect()}
     true = {(i, int(j)) for i in range(0, 900, 30) for j in np.argsort(((x - x[i]) ** 2).sum(1))[1:11]}
     assert len(found & true) >= 0.9 * len(true)
+
+
+def test_search_of_many_shards_takes_few_jobs(spark, monkeypatch):
+    find_on_executors(spark)
+    monkeypatch.setattr(neighbours, "SHARD", 300)
+    monkeypatch.setattr(neighbours, "ASKED", 20)
+    x = np.random.default_rng(6).normal(size=(1500, 32)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    spark.sparkContext.setJobGroup("nearest", "")
+    found = nearest_neighbours(vectors, "vec_id % 25 = 0").collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("nearest"))
+    spark.sparkContext.setJobGroup("", "")
+    far = np.sqrt(((x[::25, None].astype(float) - x) ** 2).sum(2))
+    true = {(25 * q, int(j)) for q, row in enumerate(far) for j in np.argsort(row)[1:11]}
+    assert len({(r.query_id, r.vec_id) for r in found} & true) >= 0.9 * len(true) and len(found) == len(true)
+    assert all(abs(r.score - far[r.query_id // 25, r.vec_id]) < 1e-12 for r in found)
+    assert jobs < 60  # steps of the search run inside tasks

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,33 +14,20 @@ from tillstar.llm.tables import column, stored
 
 logger = logging.getLogger(__name__)
 
-#: Vectors that the splitting planes are fitted to, at most; every vector is put on its side of them.
-SAMPLE = 20_000
-#: Vectors compared with each other to begin the graph, about.
+#: Points of a shard, about: each has a graph of its own, which one task builds or searches.
+SHARD = 20_000
+#: Vectors compared with each other to begin the graph, at most.
 BLOCK = 1000
+#: Points or queries that a task works on at once.
+BATCH = 64
+#: Queries that a task gets with a shard, about.
+ASKED = 50_000
 #: Queries, chosen by hash, that are also compared with every vector to see what the search misses.
 PROBES = 200
 #: Share of those queries' true neighbours that the search has to find.
 RECALL = 0.95
 
 
-def _planes(sample: np.ndarray, rows: int, seed: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A direction for each level, and for each part of that level the median along it.
-
-    Levels at which parts would hold under 8 vectors of the sample split all parts at the whole sample's median,
-    so blocks stay near ``BLOCK`` however many rows there are.
-    """
-    depth = max(0, int(np.ceil(np.log2(max(rows, 1) / BLOCK)))) if len(sample) > 8 else 0
-    directions = np.random.default_rng(seed).normal(size=(depth, sample.shape[1]))
-    part, medians = np.zeros(len(sample), np.int64), []
-    for level, direction in enumerate(directions):
-        along = sample @ direction
-        parts = 1 << level if 8 << level <= len(sample) else 1
-        medians.append(np.array([np.median(along[part == p] if parts > 1 and (part == p).any() else along) for p in range(parts)]))
-        part = 2 * part + (along > medians[-1][part % parts])
-    return directions, medians
-
-
 def _nearest(rows: np.ndarray, others: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions in ``others`` of each row's ``degree`` nearest, nearest first, and the squared distances."""
     far = (rows ** 2).sum(1)[:, None] + (others ** 2).sum(1) - 2 * rows @ others.T
@@ -51,6 +37,94 @@ def _nearest(rows: np.ndarray, others: np.ndarray, degree: int) -> tuple[np.ndar
     return np.take_along_axis(best, order, 1), np.take_along_axis(far, order, 1)
 
 
+def _closest(near: np.ndarray, far: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``degree`` nearest different ones of each row, nearest first; -1 where there are fewer."""
+    order = np.argsort(near, axis=1)
+    near, far = np.take_along_axis(near, order, 1), np.take_along_axis(far, order, 1)
+    far[:, 1:][near[:, 1:] == near[:, :-1]] = np.inf
+    order = np.argpartition(far, min(degree, far.shape[1]) - 1, axis=1)[:, :degree]
+    order = np.take_along_axis(order, np.argsort(np.take_along_axis(far, order, 1), axis=1), 1)
+    near, far = np.take_along_axis(near, order, 1), np.take_along_axis(far, order, 1)
+    return np.where(np.isfinite(far), near, -1), far
+
+
+def _links(near: np.ndarray, degree: int) -> np.ndarray:
+    """Each point's neighbours, and the ``degree`` points that rank it highest among theirs; -1 where there are fewer."""
+    point, rank = np.nonzero(near >= 0)
+    other = near[point, rank]
+    order = np.lexsort((rank, other))
+    point, other = point[order], other[order]
+    place = np.arange(len(other)) - np.searchsorted(other, other)
+    back = np.full((len(near), degree), -1)
+    back[other[place < degree], place[place < degree]] = point[place < degree]
+    return np.hstack([near, back])
+
+
+def _descend(x: np.ndarray, degree: int, follow: int, trees: int, rounds: int) -> np.ndarray:
+    """Positions of each vector's ``degree`` nearest others found by NN-descent, nearest first."""
+    rng, own = np.random.default_rng(len(x)), np.arange(len(x))[:, None]
+    near, far = np.full((len(x), 1), -1), np.full((len(x), 1), np.inf)
+    for _ in range(trees):
+        blocks = [own[:, 0]]
+        while len(blocks[0]) > BLOCK:
+            along = x @ rng.normal(size=x.shape[1])
+            blocks = [half for b in blocks for half in np.array_split(b[np.argsort(along[b])], 2)]
+        first, apart = np.full((len(x), degree + 1), -1), np.full((len(x), degree + 1), np.inf)
+        for b in blocks:
+            best, distance = _nearest(x[b], x[b], degree + 1)
+            first[b, :best.shape[1]], apart[b, :best.shape[1]] = b[best], distance
+        apart[first == own] = np.inf
+        near, far = _closest(np.hstack([near, first]), np.hstack([far, apart]), degree)
+    squares = (x ** 2).sum(1)
+    for _ in range(rounds):
+        around = _links(near[:, :follow], follow)
+        for at in range(0, len(x), BATCH):
+            mine = slice(at, at + BATCH)
+            reach = np.where(around[mine, :, None] >= 0, around[around[mine]], -1).reshape(len(own[mine]), -1)
+            apart = squares[reach] + squares[mine, None] - 2 * np.matmul(x[reach], x[mine, :, None])[:, :, 0]
+            apart[(reach < 0) | (reach == own[mine])] = np.inf
+            near[mine], far[mine] = _closest(np.hstack([near[mine], reach]), np.hstack([far[mine], apart]), near.shape[1])
+    return near
+
+
+def _search(x: np.ndarray, around: np.ndarray, targets: np.ndarray, own: np.ndarray, beam: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the ``k`` nearest points that greedy search meets for each target, and their distances (infinite where there are fewer).
+
+    A target enters the graph at its ``own`` point, if that is not -1, and at the nearest of some spread over the shard, more
+    for a wider beam.  Each step looks at the neighbours of the nearest points in the beam, the ``beam`` nearest met
+    so far, until all of those have been looked at.  ``around`` has ``len(x)`` for no neighbour, and a last row of these.
+    """
+    none = len(x)  # stands for no point; every target has met it
+    first = np.arange(len(targets))[:, None] * (none + 1)  # of each target's places in ``met``
+    spread = np.arange(0, len(x), max(4, len(x) // (4 * beam)))
+    ids = np.hstack([own[:, None], spread[_nearest(targets, x[spread], 16)[0]]])
+    ids[:, 1:][ids[:, 1:] == own[:, None]] = -1
+    far = np.where(ids >= 0, ((x[ids] - targets[:, None]) ** 2).sum(2), np.inf)
+    met = np.zeros(len(targets) * (none + 1), np.int32)
+    met[first + np.where(ids >= 0, ids, none)] = met[first + none] = 1
+    ahead = far.copy()  # infinite for points whose neighbours have been looked at
+    while np.isfinite(ahead).any():
+        best = np.argpartition(ahead, min(8, ahead.shape[1]) - 1, axis=1)[:, :8]
+        looked = np.where(np.isfinite(np.take_along_axis(ahead, best, 1)), np.take_along_axis(ids, best, 1), none)
+        np.put_along_axis(ahead, best, np.inf, 1)
+        reached = (around[looked].reshape(len(targets), -1) + first).ravel()
+        reached = reached[met[reached] == 0]
+        turn = np.arange(1, len(reached) + 1, dtype=np.int32)
+        met[reached] = turn
+        row, point = np.divmod(reached[met[reached] == turn], none + 1)  # a point reached twice counts once
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        apart = x[point] - targets[row]
+        more = np.full((len(targets), place.max(initial=-1) + 1), -1)
+        distance = np.full(more.shape, np.inf)
+        more[row, place], distance[row, place] = point, np.einsum("ij,ij->i", apart, apart)
+        ids, far, ahead = np.hstack([ids, more]), np.hstack([far, distance]), np.hstack([ahead, distance])
+        if far.shape[1] > beam:
+            best = np.argpartition(far, beam - 1, axis=1)[:, :beam]
+            ids, far, ahead = (np.take_along_axis(a, best, 1) for a in (ids, far, ahead))
+    best = np.lexsort((ids, far), axis=1)[:, :k]
+    return np.take_along_axis(ids, best, 1), np.sqrt(np.take_along_axis(far, best, 1))
+
+
 def distinct_vectors(vectors: DataFrame, copies: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``point`` (smallest id), ``vector`` and ``ids`` (the ``copies`` smallest) of each distinct vector.
 
@@ -63,87 +137,32 @@ def distinct_vectors(vectors: DataFrame, copies: int, id_col: str = "vec_id", ve
     return first.groupBy("same").agg(F.min("id").alias("point"), F.min_by("vector", "id").alias("vector"), F.sort_array(F.collect_list("id")).alias("ids"))
 
 
-def links(graph: DataFrame, degree: int) -> DataFrame:
-    """``point``-``other`` for each point's neighbours, and for the ``degree`` nearest points whose neighbour it is."""
-    out = graph.select("point", F.explode("near").alias("n")).select("point", F.col("n.far").alias("far"), F.col("n.point").alias("other"))
-    back = out.withColumn("place", F.row_number().over(Window.partitionBy("other").orderBy("far", "point"))).where(F.col("place") <= degree)
-    return stored(out.select("point", "other").unionByName(back.select(F.col("other").alias("point"), F.col("point").alias("other"))).distinct(), "links")
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of equal length as rows, in double precision."""
+    flat = vectors.combine_chunks().flatten().to_numpy().astype(np.float64)
+    return flat.reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 1))
 
 
 def neighbour_graph(points: DataFrame, degree: int = 32, follow: int = 12, trees: int = 3, rounds: int = 2) -> DataFrame:
-    """``point`` and ``near``, its nearest others found: an array of (``far``, ``point``), nearest first.
+    """``shard``, ``point``, ``vector``, ``place`` in the shard and ``near``, the places of its ``degree`` nearest others found there.
 
-    Random planes at medians split the points into blocks, ``trees`` times; the nearest in its blocks are a point's first
-    neighbours.  Each round joins the graph's ``follow`` shortest links into and out of each point with
-    themselves, and keeps the nearest ``degree`` among the neighbours of neighbours and those known before.
+    Points are dealt into shards of about ``SHARD`` by hash, and each shard gets a graph of its own.  There, random planes at
+    medians split the points into blocks, ``trees`` times; the nearest in its blocks are a point's first neighbours.
+    Each round joins the graph's ``follow`` nearest links into and out of each point with themselves, and keeps the
+    nearest ``degree`` among the neighbours of neighbours and those known before.
     """
-    rows = points.count()
-    sample = points.orderBy(F.xxhash64("point")).limit(SAMPLE).select("vector").toPandas()["vector"]
-    sample = np.stack(sample).astype(np.float64) if len(sample) else np.zeros((0, 1))
-    forest = [_planes(sample, rows, seed) for seed in range(trees)]
+    shards = max(1, round(points.count() / SHARD))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                x = np.stack(batch.column(1).to_numpy(zero_copy_only=False)).astype(np.float64)
-                for tree, (directions, medians) in enumerate(forest):
-                    part = np.zeros(len(x), np.int64)
-                    for direction, median in zip(directions, medians):
-                        part = 2 * part + (x @ direction > median[part % len(median)])
-                    yield pa.record_batch([*batch.columns, pa.array(part * trees + tree)], names=["point", "vector", "block"])
-
-    graph_type = "block long, point long, near array<struct<far: float, point: long>>"
-
-    def lists(blocks, ids, near, far) -> pd.DataFrame:
-        return pd.DataFrame({"block": blocks, "point": ids, "near": [
-            [{"far": f, "point": p} for f, p in zip(fs, ps) if p != own and np.isfinite(f)] for own, fs, ps in zip(ids.tolist(), far.tolist(), near.tolist())]})
-
-    def begin(part: pd.DataFrame) -> pd.DataFrame:
-        x, ids = np.stack(part["vector"]).astype(np.float32), part["point"].to_numpy()
-        out = []
-        for at in range(0, len(x), BLOCK):
-            near, far = _nearest(x[at:at + BLOCK], x, degree + 1)
-            out.append(lists(part["block"].iloc[0], ids[at:at + BLOCK], ids[near], far))
-        return pd.concat(out)
-
-    def improve(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        right = right.sort_values("point")
-        ids, x = right["point"].to_numpy(), np.stack(right["vector"]).astype(np.float32)
-        own = x[np.searchsorted(ids, left["point"].to_numpy())]
-        out = []
-        for name, mine, wanted in zip(left["point"].tolist(), own, left["wanted"]):
-            wanted = np.asarray(wanted)
-            far = ((x[np.searchsorted(ids, wanted)] - mine) ** 2).sum(1)
-            best = np.argsort(far)[:degree]
-            out.append([{"far": f, "point": p} for f, p in zip(far[best].tolist(), wanted[best].tolist())])
-        return pd.DataFrame({"block": left["block"], "point": left["point"], "near": out})
-
-    placed = stored(points.select("point", "vector").mapInArrow(place, "point long, vector array<float>, block long"), "placed-vectors")
-    home = placed.where(F.col("block") % trees == 0).select("point", "block")
-    first = placed.groupBy("block").applyInPandas(begin, graph_type)
-    merged = first.groupBy("point").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))).alias("near"))
-    graph = stored(merged.select("point", F.slice("near", 1, degree).alias("near")), "first-neighbours")
-    for _ in range(rounds):
-        both = links(graph.select("point", F.slice("near", 1, follow).alias("near")), follow)
-        around = both.groupBy("point").agg(F.collect_list("other").alias("others"))  # twice ``follow`` at most
-        reach = both.join(around.select(F.col("point").alias("other"), "others"), "other").groupBy("point").agg(F.flatten(F.collect_list("others")).alias("far"))
-        wanted = reach.join(graph, "point").select("point", F.array_remove(F.array_distinct(F.concat("far", "near.point")), F.col("point")).alias("wanted"))
-        wanted = stored(wanted.join(home, "point"), "neighbours-of-neighbours")
-        needed = wanted.select(F.col("block").alias("home"), F.explode(F.concat("wanted", F.array("point"))).alias("point")).distinct().join(points.select("point", "vector"), "point")
-        better = wanted.groupBy("block").cogroup(needed.groupBy("home")).applyInPandas(improve, graph_type)
-        graph = stored(better.select("point", "near"), "neighbours")
-    return graph
-
-
-def measured(pairs: DataFrame) -> DataFrame:
-    """``query``, ``point`` and ``far``, the Euclidean distance of ``target`` and ``vector`` in double precision."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(i).flatten().to_numpy().astype(np.float64).reshape(len(batch), -1) for i in (2, 3)) if len(batch) else (np.zeros((0, 1)),) * 2
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(np.sqrt(((a - b) ** 2).sum(1)))], names=["query", "point", "far"])
+    def build(part: pa.Table) -> pa.Table:
+        part = part.sort_by("point")
+        near = _descend(_matrix(part["vector"]), degree, follow, trees, rounds)
+        ends = np.concatenate([[0], np.cumsum((near >= 0).sum(1))])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(near[near >= 0], pa.int32()))
+        return part.append_column("place", pa.array(np.arange(len(near)), pa.int32())).append_column("near", lists)
 
-    return pairs.select("query", "point", "target", "vector").mapInArrow(run, "query long, point long, far double")
+    dealt = points.select(F.pmod(F.xxhash64("point"), F.lit(shards)).alias("shard"), F.col("point").cast("long").alias("point"), "vector")
+    kind = points.schema["vector"].dataType.simpleString()
+    return stored(dealt.groupBy("shard").applyInArrow(build, f"shard long, point long, vector {kind}, place int, near array<int>"), "neighbours")
 
 
 def true_neighbours(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -173,37 +192,68 @@ def true_neighbours(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return found.withColumn("place", place).where(F.col("place") <= k).select("query", "point")
 
 
-def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int = 10, beam: int = 200, degree: int = 32, max_steps: int = 30) -> DataFrame:
-    """``query``, ``point`` and ``far`` for the nearest points that greedy search meets from each query's start.
-
-    ``starts`` holds ``query``, ``target`` (its vector) and ``point``, where it enters the graph: the query itself.  Each step
-    looks at the neighbours of the points in the beam, the ``beam`` nearest so far, until all of those have been looked at.
-    A point that leaves the beam can't return, as the beam only gets nearer, so nothing else is remembered.
+def _met(part: pa.Table, asked: pa.Table, beams: Iterable[int], k: int, degree: int) -> Iterator[pa.Table]:
+    """``query``, ``point`` and ``far`` for the ``k`` points of a shard that are nearest to each query asked, as found with each beam."""
+    part = part.sort_by("place")
+    ids, x, near = part["point"].to_numpy(), _matrix(part["vector"]), part["near"].combine_chunks()
+    lengths = near.value_lengths().to_numpy()
+    places = np.full((len(ids), lengths.max()), -1)
+    places[np.arange(lengths.max()) < lengths[:, None]] = near.flatten().to_numpy()
+    around = np.pad(_links(places, degree), ((0, 1), (0, 0)), constant_values=-1)
+    around[around < 0] = len(x)
+    queries, targets, own = asked["query"].to_numpy(), _matrix(asked["target"]), asked["point"].to_numpy()
+    at = np.searchsorted(ids, own).clip(max=len(ids) - 1)
+    own = np.where(ids[at] == own, at, -1)
+    for beam in beams:
+        out = [pa.schema([("query", pa.int64()), ("point", pa.int64()), ("far", pa.float64())]).empty_table()]
+        for start in range(0, len(queries), BATCH):
+            some = slice(start, start + BATCH)
+            best, far = _search(x, around, targets[some], own[some], beam, k)
+            known = np.isfinite(far)
+            out.append(pa.table({"query": np.repeat(queries[some], known.sum(1)), "point": ids[best[known]], "far": far[known]}))
+        yield pa.concat_tables(out)
+
+
+def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int = 10, beam: int = 200, degree: int = 32) -> DataFrame:
+    """``query``, ``point`` and ``far``, the Euclidean distance, for the ``k`` + 1 nearest points that greedy search meets in each shard.
+
+    ``starts`` holds ``query``, ``target`` (its vector) and ``point``, where it enters its own shard: the query itself.
+    Links are followed out of each point and into it, from the ``degree`` points that rank it highest.
 
     The more points there are, the more true neighbours a beam of one width misses.  So the ``k`` nearest of ``PROBES`` queries
-    are also sought among all points, and the search goes on with a beam twice as wide until it has ``RECALL`` of them.
+    are also sought among all points, and the beam is widened by half until it finds ``RECALL`` of them.
     """
-    around = stored(links(graph, degree).groupBy("point").agg(F.collect_list("other").alias("others")), "adjacent-points")  # twice ``degree`` at most
-    targets = stored(starts.select("query", "target"), "targets")
-    true = stored(true_neighbours(points, starts.orderBy(F.xxhash64("query")).limit(PROBES), k), "true-neighbours")
-    wanted, rows = true.count(), points.count()
-    place = F.row_number().over(Window.partitionBy("query").orderBy("far", "point"))
-    held = stored(measured(starts.join(points.select("point", "vector"), "point")).withColumn("new", F.lit(True)), "beam")
-    while True:
-        for _ in range(max_steps):
-            ahead = held.where("new").select("query", "point")
-            if ahead.isEmpty():
+    chosen = stored(starts.orderBy(F.xxhash64("query")).limit(PROBES), "probes")
+    true = {(r["query"], r["point"]) for r in true_neighbours(points, chosen, k).collect()}
+    probes = chosen.select("query", "target", "point").toArrow()
+
+    def widen(part: pa.Table) -> pa.Table:
+        points_here = set(part["point"].to_pylist())
+        here = {(q, p) for q, p in true if p in points_here}
+        widths, found = [beam], []
+        while widths[-1] < len(part):
+            widths.append(widths[-1] * 3 // 2 + 1)
+        for met in _met(part, probes, widths, k + 1, degree):
+            found.append(len(here & set(zip(met["query"].to_pylist(), met["point"].to_pylist()))))
+            if found[-1] >= RECALL * len(here):
                 break
-            reached = ahead.join(around, "point").select("query", F.explode("others").alias("point")).distinct()
-            unseen = reached.join(held.select("query", "point"), ["query", "point"], "left_anti")
-            added = measured(unseen.join(points.select("point", "vector"), "point").join(targets, "query")).withColumn("new", F.lit(True))
-            both = held.withColumn("new", F.lit(False)).unionByName(added)
-            held = stored(both.withColumn("place", place).where(F.col("place") <= beam).drop("place"), "beam")
-        found = true.join(held, ["query", "point"]).count()
-        logger.info("a beam of %d holds %d of %d true neighbours among %d points", beam, found, wanted, rows)
-        if found >= RECALL * wanted or beam >= rows:
-            return held.select("query", "point", "far")
-        beam, held = 2 * beam, held.withColumn("new", F.lit(True))
+        return pa.table({"shard": [part["shard"][0].as_py()] * len(found), "beam": widths[:len(found)], "found": found})
+
+    tried, found = graph.groupBy("shard").applyInArrow(widen, "shard long, beam long, found long").collect(), {}
+    for beam in sorted({r["beam"] for r in tried}):
+        found |= {r["shard"]: r["found"] for r in tried if r["beam"] == beam}  # a shard that has enough is not tried further
+        logger.info("a beam of %d finds %d of %d true neighbours", beam, sum(found.values()), len(true))
+        if sum(found.values()) >= RECALL * len(true):
+            break
+
+    def search(part: pa.Table, asked: pa.Table) -> pa.Table:
+        return next(_met(part, asked, [beam], k + 1, degree))
+
+    slices = starts.count() // ASKED + 1
+    everywhere = starts.withColumn("shard", F.explode(F.lit(list(found)).cast("array<long>")))
+    asked = everywhere.select("shard", F.pmod(F.xxhash64("query"), F.lit(slices)).alias("slice"), "query", "target", "point")
+    shards = graph.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)).cast("array<long>")))
+    return shards.groupBy("shard", "slice").cogroup(asked.groupBy("shard", "slice")).applyInArrow(search, "query long, point long, far double")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
