@@ -99,6 +99,21 @@ def test_typed_fields(spark):
     assert rows["9"]["valid"]
 
 
+def test_numbers_of_the_producer_layout(spark):
+    # Made-up event payloads in the producer's exact layout, with and without spaces, at the limits of its numbers.
+    good = '{"transaction_id": %s, "customer_id": -0, "product_id": 3, "quantity": -12, "price": %s, "timestamp": "2025-09-01 10:00:59"}'
+    numbers = [("999999999999999999", "0.000000001"), ("-1", "-999999999999999.5"), ("0", "7")]
+    texts = [t for n in numbers for t in (good % n, (good % n).replace(": ", ":").replace(", ", ","))]
+    texts.append(json.dumps({**json.loads(texts[0]), "transaction_id": 2 ** 53 + 1, "note": ""}))  # another layout
+    df = spark.createDataFrame([(i, bytearray(t.encode())) for i, t in enumerate(texts)] + [(-1, None)], "n int, payload binary").coalesce(1)
+    rows = {r["n"]: r for r in decode_messages(df).collect()}
+    for i, text in enumerate(texts):
+        value = json.loads(text)
+        assert all(rows[i][k] == value[k] for k in ("transaction_id", "customer_id", "product_id", "quantity", "price"))
+        assert rows[i]["valid"] and rows[i]["event_ts"].replace(tzinfo=None) == dt.datetime(2025, 9, 1, 10, 0, 59)
+    assert rows[-1]["accepted"] is None and rows[-1]["transaction_id"] is None and not rows[-1]["valid"]
+
+
 def _python_accepts(payload: bytes) -> bool:
     try:
         json.loads(payload.decode("utf-8"))

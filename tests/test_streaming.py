@@ -10,7 +10,7 @@ from tillstar.functions.messages import decode_messages
 from tillstar.schemas import TRANSACTION_MESSAGES
 from tillstar.session import run_folder
 from tillstar.sources.tables import read_table
-from tillstar.streaming.consumer import ConsumerPaths, summed_totals, message_stream, run_to_end, start_minute_counts
+from tillstar.streaming.consumer import ConsumerPaths, summed_totals, message_stream, run_to_end, start_minute_counts, valid_event_totals
 from tillstar.streaming.publish import messages_from_lines, parse_payload
 from tillstar.streaming.reports import minute_counts_with_zeros, report_lines, transactions_per_minute
 
@@ -131,3 +131,14 @@ def test_live_report_has_idle_minutes_once_across_a_restart(spark):
         run_to_end([start_closed_minute_report(message_stream(spark, f"{root}/landing"), paths, "0 seconds", available_now=True)])
     got = sorted((r.window_end.minute, r.transaction_count) for r in spark.read.parquet(paths.report).collect())
     assert got == [(1, 0), (2, 0), (3, 2), (4, 2), (5, 0), (6, 0), (7, 1), (8, 0), (9, 0)]
+
+
+def test_event_totals_decode_each_delivery_once(spark):
+    # Made-up deliveries: a valid event twice, one without its price, text that is no JSON, and none at all.
+    event = b'{"transaction_id": 1, "customer_id": 2, "product_id": 3, "quantity": 4, "price": 5.5, "timestamp": "2025-09-01 10:00:00"}'
+    payloads = [event, event, event.replace(b'"price": 5.5, ', b"").replace(b'"product_id": 3', b'"product_id": 9'), b"oops", None]
+    deliveries = spark.createDataFrame([(p and bytearray(p),) for p in payloads], "payload binary")
+    totals = valid_event_totals(deliveries, ["product_id"])
+    assert [tuple(r) for r in totals.collect()] == [(3, 2, 8, 11.0)]
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.count('"transaction_id": ?') == 1

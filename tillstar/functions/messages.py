stream_sales_per_minute: decode each delivery once

Symptom: stream_sales_per_minute used 1018 task seconds per input GB, nearly all of it in the stage that decodes messages.
Evidence: The plan ran the Python payload check twice, because the filter on valid events was moved below the decoding, and matched the producer's long pattern about twenty times per message.
Fix: The totals choose valid events inside the aggregates; the pattern is matched once, numbers are cut out at commas and colons, and Python only builds rows for payloads in another layout (large integers there now stay exact).
Effect: at 1 GB of input CPU 936 -> 323 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 77 -> 22 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5088 -> 1197 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.88 GB, longest task 124 -> 33 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 1083 -> 319 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 94 -> 21 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -9,10 +9,10 @@ and empty or blank payloads are rejected.  Those are the rules of Python's
 of the message format use.
 
 Almost every payload is written by the producer in one exact shape, so
-:func:`decode_messages` checks that shape with a JVM regular expression and
-extracts its fields without leaving the JVM.  Only the remaining payloads are
-handed, Arrow-batched, to a small Python check (rows on the fast path pass a
-NULL, so they cost only a null bit in the Arrow batch).
+:func:`decode_messages` checks that shape once with a JVM regular expression
+and cuts its fields out at the separators without leaving the JVM.  Only the
+remaining payloads are handed, Arrow-batched, to a small Python check (rows on
+the fast path pass a NULL, so they cost only a null bit in the Arrow batch).
 """
 
 from __future__ import annotations
@@ -140,8 +140,8 @@ def inspect_payload(raw: bytes | None) -> dict | None:
 
 @pandas_udf(INSPECTION)
 def _inspect(payloads: pd.Series) -> pd.DataFrame:
-    rows = [inspect_payload(p) for p in payloads]
-    frame = pd.DataFrame([r or {} for r in rows], columns=INSPECTION.fieldNames())
+    given = payloads.dropna()  # few: a payload in the producer's layout comes as NULL
+    frame = pd.DataFrame([inspect_payload(p) for p in given], index=given.index, columns=INSPECTION.fieldNames(), dtype=object)
     for name in _INT_FIELDS:
         frame[name] = frame[name].astype("Int64")
     frame["price"] = frame["price"].astype("float64")
@@ -149,11 +149,17 @@ def _inspect(payloads: pd.Series) -> pd.DataFrame:
         frame[name] = frame[name].astype("boolean")
     frame["reason"] = frame["reason"].astype("object")
     frame["timestamp"] = frame["timestamp"].astype("object")
-    return frame
+    return frame.reindex(payloads.index)
 
 
-def _layout_group(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, PRODUCER_LAYOUT, i)
+def _layout_number(text: Column, i: int) -> Column:
+    """The ``i``-th field (of the first five) of a text in the producer's layout, whose numbers hold no separator."""
+    return F.substring_index(F.substring_index(text, ",", i), ":", -1)
+
+
+def _layout_timestamp(text: Column) -> Column:
+    """The last quoted text of a text in the producer's layout."""
+    return F.substring_index(F.substring_index(text, '"', -2), '"', 1)
 
 
 def decode_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
@@ -168,15 +174,14 @@ def decode_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     (an object carrying all six fields with those types).
     """
     text = F.col(payload).cast("string")
-    fast = text.rlike(PRODUCER_LAYOUT)
-    slow = _inspect(F.when(~fast, F.col(payload)))
-    staged = messages.withColumn("_fast", fast).withColumn("_slow", slow)
     fast_c, slow_c = F.col("_fast"), F.col("_slow")
+    staged = messages.withColumn("_fast", text.rlike(PRODUCER_LAYOUT)).withColumn(
+        "_slow", _inspect(F.when(~fast_c, F.col(payload))))
 
     def field(i: int, name: str, dtype: str) -> Column:
-        return F.when(fast_c, _layout_group(text, i).cast(dtype)).otherwise(slow_c[name])
+        return F.when(fast_c, _layout_number(text, i).cast(dtype)).otherwise(slow_c[name])
 
-    ts_text = F.when(fast_c, _layout_group(text, 6)).otherwise(slow_c["timestamp"])
+    ts_text = F.when(fast_c, _layout_timestamp(text)).otherwise(slow_c["timestamp"])
     event_ts = F.when(ts_text.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss")))
     accepted = fast_c | F.coalesce(slow_c["accepted"], F.lit(False))
     out = (

@@ -73,9 +73,14 @@ def minute_counts(deliveries: DataFrame, time_col: str = "arrival_ts", watermark
 
 
 def valid_event_totals(deliveries: DataFrame, keys: list) -> DataFrame:
-    """Valid events per group of ``keys`` (columns over the decoded events): count, units, amount."""
-    return ensure_decoded(deliveries).where("valid").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("event_count"), F.sum("quantity").alias("units"), F.sum("price").alias("amount"))
+    """Valid events per group of ``keys`` (columns over the decoded events): count, units, amount.
+
+    The aggregates choose the valid events: a filter before them would be moved below the decoding and decode twice.
+    """
+    totals = ensure_decoded(deliveries).groupBy(*keys).agg(
+        F.count_if("valid").alias("event_count"), F.sum(F.when(F.col("valid"), F.col("quantity"))).alias("units"),
+        F.sum(F.when(F.col("valid"), F.col("price"))).alias("amount"))
+    return totals.where("event_count > 0")
 
 
 @dataclass
